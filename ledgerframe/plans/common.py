@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.dedupe import distinct_rows, one_per
+from ledgerframe.operators.dedupe import distinct_rows
 from ledgerframe.sources.tables import Tables
 
 AP_HEADER = [
@@ -65,12 +65,23 @@ def subledger(t: Tables, cond=None) -> DataFrame:
     return distinct_rows(lines, "subledger_lines")
 
 
+def _headers(lines: DataFrame, key: str, columns: list[str], cond) -> DataFrame:
+    """One row per document; each header field is the document's non-blank value.
+
+    Extracts repeat the header on every line, sometimes with a field left
+    blank on a line, so each field is aggregated (``max`` skips NULLs)
+    rather than taken from an arbitrary line.  ``cond`` must only test
+    fields that are never blank; it runs before the aggregation so it
+    reaches the Parquet scan.
+    """
+    if cond is not None:
+        lines = lines.where(cond)
+    return lines.groupBy(key).agg(*[F.max(c).alias(c) for c in columns if c != key])
+
+
 def ap_headers(t: Tables, cond=None) -> DataFrame:
     """One row per payables invoice with its header fields."""
-    df = t.ap_invoice_lines.select(*AP_HEADER)
-    if cond is not None:
-        df = df.where(cond)
-    return one_per(df, "invoice_id")
+    return _headers(t.ap_invoice_lines, "invoice_id", AP_HEADER, cond)
 
 
 def ap_lines(t: Tables, cond=None) -> DataFrame:
@@ -81,10 +92,8 @@ def ap_lines(t: Tables, cond=None) -> DataFrame:
 
 
 def ar_headers(t: Tables, cond=None) -> DataFrame:
-    df = t.ar_lines.select(*AR_HEADER)
-    if cond is not None:
-        df = df.where(cond)
-    return one_per(df, "invoice_id")
+    """One row per receivables invoice with its header fields."""
+    return _headers(t.ar_lines, "invoice_id", AR_HEADER, cond)
 
 
 def ar_lines(t: Tables, cond=None) -> DataFrame:
