@@ -48,9 +48,14 @@ def whole_words(amount: Column) -> Column:
     units = F.floor(F.abs(amount)).cast("decimal(38,0)")
     parts = []
     for power in range(len(SCALES), 0, -1):
-        group = F.floor(units / F.lit(10**(3 * power)).cast("decimal(38,0)")) % 1000
+        unit = F.lit(10 ** (3 * power)).cast("decimal(38,0)")
+        above = F.lit(10 ** (3 * power + 3)).cast("decimal(38,0)")
+        # Exact division: the numerator is a multiple of ``unit``.
+        group = ((units % above - units % unit) / unit).cast("int")
+        if power == len(SCALES):
+            group = ((units - units % unit) / unit).cast("bigint")
         parts.append(F.when(group > 0, F.concat(_group_words(group), F.lit(" " + SCALES[power - 1]))))
-    parts.append(_group_words(units % 1000))
+    parts.append(_group_words((units % 1000).cast("int")))
     spelled = F.concat_ws(" ", *parts)
     return F.when(units == 0, F.lit("Zero")).otherwise(spelled)
 
