@@ -129,3 +129,23 @@ def party_sites(t: Tables) -> DataFrame:
     return t.parties.select("party_id", F.posexplode("sites").alias("site_pos", "site")).withColumn(
         "site_pos", F.col("site_pos") + 1
     )
+
+
+def unit_movements(t: Tables, cond=None) -> DataFrame:
+    """One row per (serial, movement): a movement belongs to the serial in its
+    ``serial_no`` and to every serial listed in its ``lot_serials``.
+
+    ``via`` tells which: 'SERIAL' or 'LOT' (a movement naming a serial both
+    ways gives a row for each).  The explode is a narrow step; the result is
+    keyed by serial for the per-unit reports.
+    """
+    moves = stock(t, cond)
+    direct = moves.where(F.col("serial_no").isNotNull()).withColumn("serial", F.col("serial_no")).withColumn(
+        "via", F.lit("SERIAL")
+    )
+    lot = (
+        moves.select("*", F.explode(F.array_distinct("lot_serials")).alias("serial"))
+        .where(F.col("serial").isNotNull())
+        .withColumn("via", F.lit("LOT"))
+    )
+    return direct.unionByName(lot)
