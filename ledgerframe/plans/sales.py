@@ -433,9 +433,12 @@ def sales_vehicle_invoiced(spark: SparkSession, source) -> DataFrame:
     return vehicle_invoiced(Tables.of(spark, source))
 
 
-def latest_unit_invoice(t: Tables) -> DataFrame:
-    """serial -> the complete invoice with a base line for it, latest date then highest id."""
-    lines = t.ar_lines.where(base_line() & F.col("serial_no").isNotNull()).select("invoice_id", "serial_no")
+def latest_unit_invoice(t: Tables, base_only: bool = True) -> DataFrame:
+    """serial -> the complete invoice with a (base) line for it, latest date then highest id."""
+    cond = F.col("serial_no").isNotNull()
+    if base_only:
+        cond = cond & base_line()
+    lines = t.ar_lines.where(cond).select("invoice_id", "serial_no")
     complete = t.ar_lines.groupBy("invoice_id").agg(
         F.bool_and("is_complete").alias("_done"), F.max("invoice_date").alias("invoice_date"),
         F.max("invoice_no").alias("invoice_no"), F.max("party_id").alias("party_id"),
