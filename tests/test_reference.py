@@ -1,0 +1,46 @@
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerframe.functions.dates import parse_mixed_date
+from ledgerframe.plans import reference as m
+from tests.conftest import assert_same, data_root, duck
+
+CASES = [
+    (m.normalize_dates_query, m.NORMALIZE_DATES_SQL),
+    (m.clean_addresses_query, m.CLEAN_ADDRESSES_SQL),
+    (m.expand_account_segments_query, m.ACCOUNT_SEGMENTS_SQL),
+    (m.assign_periods_query, m.ASSIGN_PERIODS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, query, sql, folder):
+    path = str(data_root() / folder)
+    assert_same(query(spark, path), duck(path), sql)
+
+
+@pytest.mark.parametrize(
+    "text,expected",
+    [
+        ("09-JAN-16", dt.date(2016, 1, 9)), ("9-jan-99", dt.date(1999, 1, 9)), ("01-JAN-49", dt.date(2049, 1, 1)),
+        ("01-Jan-50", dt.date(1950, 1, 1)), ("17-FEB-2016", dt.date(2016, 2, 17)),
+        (" 2016/01/14 13:24:00 ", dt.date(2016, 1, 14)), ("2016/1/4", dt.date(2016, 1, 4)),
+        ("03/22/2016", dt.date(2016, 3, 22)), ("31-FEB-17", None), ("13/01/2016", None), ("TBA", None), ("", None),
+        ("2016-01-14", None),
+    ],
+)
+def test_parse_mixed_date(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(parse_mixed_date(F.col("t")).alias("d")).first().d == expected
+
+
+def test_spell_amounts_covers_every_document(spark):
+    path = str(data_root() / "sf0.01")
+    out = m.spell_amounts_query(spark, path)
+    con = duck(path)
+    n = con.execute("SELECT (SELECT count(*) FROM ap_payments) + (SELECT count(*) FROM ar_receipts)").fetchone()[0]
+    assert out.count() == n
+    assert out.where(F.col("check_words").isNull() | F.col("receipt_words").isNull()).count() == 0
