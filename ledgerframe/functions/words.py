@@ -44,19 +44,28 @@ def _group_words(group: Column) -> Column:
 
 
 def whole_words(amount: Column) -> Column:
-    """Title-case words of the whole units of ``abs(amount)``; 'Zero' for 0."""
+    """Title-case words of the whole units of ``abs(amount)``; 'Zero' for 0.
+
+    The three-digit groups are spelled by one lambda over an array of groups,
+    which keeps the generated expression small however many rows it runs on.
+    """
     units = F.floor(F.abs(amount)).cast("decimal(38,0)")
-    parts = []
+    groups = []
     for power in range(len(SCALES), 0, -1):
         unit = F.lit(10 ** (3 * power)).cast("decimal(38,0)")
         above = F.lit(10 ** (3 * power + 3)).cast("decimal(38,0)")
         # Exact division: the numerator is a multiple of ``unit``.
-        group = ((units % above - units % unit) / unit).cast("int")
-        if power == len(SCALES):
-            group = ((units - units % unit) / unit).cast("bigint")
-        parts.append(F.when(group > 0, F.concat(_group_words(group), F.lit(" " + SCALES[power - 1]))))
-    parts.append(_group_words((units % 1000).cast("int")))
-    spelled = F.concat_ws(" ", *parts)
+        top = units if power == len(SCALES) else units % above
+        groups.append(((top - units % unit) / unit).cast("int"))
+    groups.append((units % 1000).cast("int"))
+    scale_words = F.array(*[F.lit(" " + w) for w in reversed(SCALES)], F.lit(""))
+    spelled = F.array_join(
+        F.transform(
+            F.array(*groups),
+            lambda g, i: F.when(g > 0, F.concat(_group_words(g), F.element_at(scale_words, i + 1))),
+        ),
+        " ",
+    )
     return F.when(units == 0, F.lit("Zero")).otherwise(spelled)
 
 
@@ -72,9 +81,12 @@ def cents_fraction(amount: Column) -> Column:
     return F.when(c != 0, F.concat(F.lpad(c.cast("string"), 2, "0"), F.lit("/100")))
 
 
-def check_words(amount: Column, with_cents: bool = True) -> Column:
-    """Check style: 'SIX MILLION ... SEVENTY-ONE AND 96/100'."""
-    words = F.upper(whole_words(amount))
+def check_words(amount: Column, with_cents: bool = True, words: Column | None = None) -> Column:
+    """Check style: 'SIX MILLION ... SEVENTY-ONE AND 96/100'.
+
+    ``words`` may pass an already computed ``whole_words(amount)``.
+    """
+    words = F.upper(whole_words(amount) if words is None else words)
     words = F.when(amount < 0, F.concat(F.lit("MINUS "), words)).otherwise(words)
     if not with_cents:
         return words
@@ -86,8 +98,8 @@ def check_cents(amount: Column) -> Column:
     return F.concat(F.lit("AND "), cents_fraction(amount))
 
 
-def receipt_words(amount: Column) -> Column:
+def receipt_words(amount: Column, words: Column | None = None) -> Column:
     """Receipt style: 'Five Thousand Six Hundred Eighty-Five & 90/100'."""
-    words = whole_words(amount)
+    words = whole_words(amount) if words is None else words
     words = F.when(amount < 0, F.concat(F.lit("Minus "), words)).otherwise(words)
     return F.concat_ws(" & ", words, cents_fraction(amount))

@@ -857,7 +857,7 @@ def check_voucher(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFrame:
         ))).alias("invoices"),
     )
     out = (
-        pays.join(per_check, "payment_id", "left")
+        pays.drop("invoices").join(per_check, "payment_id", "left")
         .withColumn("check_amount", nz("check_amount"))
         .withColumn("invoices", F.coalesce("invoices", F.array().cast(
             "array<struct<n:int,invoice_no:string,invoice_amount:decimal(18,2),vat:decimal(18,2),wht:decimal(18,2),"

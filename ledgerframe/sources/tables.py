@@ -37,6 +37,11 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# (application id, path) of extracts whose stored schema was already checked in
+# this Spark application, so reports run back to back check each file once.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 class Tables:
     """The extract tables of one ERP snapshot, read lazily by name."""
 
@@ -69,8 +74,10 @@ class Tables:
         if name not in self._frames:
             declared = schema_of(name)
             path = self.path(name)
-            if self.validate:
+            key = (self.spark.sparkContext.applicationId, path)
+            if self.validate and key not in _CHECKED:
                 check_schema(name, self.spark.read.parquet(path).schema, declared)
+                _CHECKED.add(key)
             self._frames[name] = self.spark.read.schema(declared).parquet(path)
         return self._frames[name]
 
