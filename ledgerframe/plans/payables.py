@@ -953,3 +953,85 @@ def purchase_book(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1]) -> DataFrame:
 
 def ap_purchase_book(spark: SparkSession, source) -> DataFrame:
     return purchase_book(Tables.of(spark, source))
+
+
+# --------------------------------------------------------------------------- vouchers from subledger entries
+
+SUBLEDGER_VOUCHER_COLUMNS = (
+    "invoice_id bigint, voucher_no string, supplier_name string, invoice_no string, invoice_amount decimal(18,2), "
+    "currency string, entries array<struct<seq:int,event_type:string,accounting_class:string,account_no:string,"
+    "account_name:string,cost_center:string,debit:decimal(18,2),credit:decimal(18,2)>>, "
+    "total_debit decimal(28,2), total_credit decimal(28,2)"
+)
+
+SUBLEDGER_VOUCHER_SQL = """
+WITH s AS (SELECT DISTINCT * FROM subledger_lines WHERE doc_kind = 'AP_INVOICE'
+           AND accounting_date BETWEEN DATE '2017-06-01' AND DATE '2017-06-30'),
+{filter}
+n AS (SELECT s.*, row_number() OVER (PARTITION BY s.doc_id
+                                     ORDER BY CASE WHEN s.accounting_class = 'LIABILITY' THEN 0 ELSE 1 END,
+                                              s.entry_id, s.line_num) AS seq FROM s {where}),
+v AS (SELECT n.doc_id AS invoice_id,
+             list({{'seq': n.seq, 'event_type': n.event_type, 'accounting_class': n.accounting_class,
+                   'account_no': a.account_no, 'account_name': a.account_name, 'cost_center': a.cost_center,
+                   'debit': n.accounted_dr, 'credit': n.accounted_cr}} ORDER BY n.seq) AS entries,
+             coalesce(sum(n.accounted_dr), 0) AS total_debit, coalesce(sum(n.accounted_cr), 0) AS total_credit
+      FROM n LEFT JOIN gl_accounts a ON a.account_id = n.account_id GROUP BY n.doc_id),
+h AS (SELECT invoice_id, max(voucher_no) AS voucher_no, max(party_id) AS party_id, max(invoice_no) AS invoice_no,
+             max(invoice_amount) AS invoice_amount, max(currency) AS currency FROM ap_invoice_lines GROUP BY 1)
+SELECT v.invoice_id, h.voucher_no, p.name, h.invoice_no, h.invoice_amount, h.currency, v.entries, v.total_debit,
+       v.total_credit
+FROM v LEFT JOIN h ON h.invoice_id = v.invoice_id LEFT JOIN parties p ON p.party_id = h.party_id
+"""
+
+VOUCHER_FROM_SUBLEDGER_SQL = SUBLEDGER_VOUCHER_SQL.format(filter="", where="")
+PREPAYMENT_VOUCHER_SQL = SUBLEDGER_VOUCHER_SQL.format(
+    filter="pp AS (SELECT DISTINCT doc_id FROM s WHERE event_type = 'PREPAYMENT APPLIED'),",
+    where="WHERE s.doc_id IN (SELECT doc_id FROM pp)",
+)
+
+
+def subledger_voucher(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1], prepayments_only: bool = False) -> DataFrame:
+    """Payables voucher per invoice built from its subledger entries, liability lines first.
+
+    With ``prepayments_only`` only vouchers that apply an advance are kept;
+    they hold both the invoice entries and the prepayment application
+    entries, so their totals exceed the invoice amount.
+    """
+    sl = (
+        t.subledger_lines.where((F.col("doc_kind") == "AP_INVOICE") & in_range(F.col("accounting_date"), start, end))
+        .select("entry_id", "line_num", F.col("doc_id").alias("invoice_id"), "event_type", "accounting_class",
+                "account_id", "accounted_dr", "accounted_cr")
+        .repartition("invoice_id")
+        .dropDuplicates(["entry_id", "line_num"])
+    )
+    if prepayments_only:
+        applied = sl.where(F.col("event_type") == "PREPAYMENT APPLIED").select("invoice_id").distinct()
+        sl = sl.join(applied, "invoice_id", "left_semi")
+    order = Window.partitionBy("invoice_id").orderBy(
+        F.when(F.col("accounting_class") == "LIABILITY", 0).otherwise(1), "entry_id", "line_num"
+    )
+    entries = (
+        sl.withColumn("seq", F.row_number().over(order).cast("int"))
+        .join(accounts(t).select("account_id", "account_no", "account_name", "cost_center"), "account_id", "left")
+        .groupBy("invoice_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(
+                "seq", "event_type", "accounting_class", "account_no", "account_name", "cost_center",
+                F.col("accounted_dr").alias("debit"), F.col("accounted_cr").alias("credit"),
+            ))).alias("entries"),
+            F.coalesce(F.sum("accounted_dr"), F.lit(0)).alias("total_debit"),
+            F.coalesce(F.sum("accounted_cr"), F.lit(0)).alias("total_credit"),
+        )
+    )
+    heads = ap_headers(t).select("invoice_id", "voucher_no", "party_id", "invoice_no", "invoice_amount", "currency")
+    out = entries.join(heads, "invoice_id", "left").join(party_names(t, name_col="supplier_name"), "party_id", "left")
+    return conform(out, SUBLEDGER_VOUCHER_COLUMNS)
+
+
+def ap_voucher_subledger(spark: SparkSession, source) -> DataFrame:
+    return subledger_voucher(Tables.of(spark, source))
+
+
+def ap_voucher_prepayment(spark: SparkSession, source) -> DataFrame:
+    return subledger_voucher(Tables.of(spark, source), prepayments_only=True)

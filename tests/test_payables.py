@@ -20,6 +20,8 @@ CASES = [
     (m.ap_disbursement_invoices, m.DISBURSEMENT_INVOICES_SQL),
     (m.ap_disbursement_by_bank, m.DISBURSEMENT_BY_BANK_SQL),
     (m.ap_purchase_book, m.PURCHASE_BOOK_SQL),
+    (m.ap_voucher_subledger, m.VOUCHER_FROM_SUBLEDGER_SQL),
+    (m.ap_voucher_prepayment, m.PREPAYMENT_VOUCHER_SQL),
 ]
 
 
