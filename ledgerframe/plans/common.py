@@ -149,3 +149,13 @@ def unit_movements(t: Tables, cond=None) -> DataFrame:
         .withColumn("via", F.lit("LOT"))
     )
     return direct.unionByName(lot)
+
+
+# DuckDB statements that describe the serial-to-movement bridge, shared by the
+# SQL that states what the per-unit reports return.
+UNIT_MOVEMENTS_SQL = """
+mv AS (SELECT DISTINCT * FROM stock_txns),
+um AS (SELECT serial_no AS serial, 'SERIAL' AS via, mv.* FROM mv WHERE serial_no IS NOT NULL
+       UNION ALL
+       SELECT DISTINCT u.s AS serial, 'LOT' AS via, mv.* FROM mv, unnest(mv.lot_serials) AS u(s) WHERE u.s IS NOT NULL)
+"""

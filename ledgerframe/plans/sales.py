@@ -19,7 +19,9 @@ from ledgerframe.functions.money import nz
 from ledgerframe.functions.text import site_address
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.shaping import conform, typed_null
-from ledgerframe.plans.common import account_names, ar_lines, items, party_names, party_sites, unit_movements
+from ledgerframe.plans.common import (
+    UNIT_MOVEMENTS_SQL, account_names, ar_lines, items, party_names, party_sites, unit_movements,
+)
 from ledgerframe.plans.receivables import document_sites
 from ledgerframe.sources.tables import Tables
 
@@ -379,6 +381,39 @@ def unit_completion(t: Tables) -> DataFrame:
     )
 
 
+COMPLETION_SQL = """
+comp AS (SELECT serial, arg_min({'item_id': item_id, 'org_code': org_code, 'job_no': job_no,
+                                 'chassis_no': chassis_no, 'engine_no': engine_no, 'ts': txn_ts},
+                                (txn_ts, txn_id)) AS c
+         FROM um WHERE txn_type = 'WIP Completion' GROUP BY serial)
+"""
+
+VEHICLE_INVOICED_SQL = "WITH " + UNIT_MOVEMENTS_SQL + ", " + COMPLETION_SQL + """,
+l AS (SELECT DISTINCT * FROM ar_lines WHERE invoice_no LIKE '401%'
+      AND invoice_date BETWEEN DATE '2017-01-01' AND DATE '2017-12-31'),
+h AS (SELECT invoice_id, max(invoice_no) AS invoice_no, max(invoice_date) AS invoice_date, max(party_id) AS party_id,
+             max(site_id) AS site_id, max(terms_days) AS terms_days, max(order_no) AS order_no,
+             max(delivery_date) AS delivery_date, max(reverses_invoice_id) AS rev, bool_and(is_complete) AS done,
+             sum(line_amount) FILTER (WHERE adjustment_id IS DISTINCT FROM 0) AS disc
+      FROM l GROUP BY 1),
+hs AS (SELECT * FROM h WHERE done AND rev IS NULL
+       AND invoice_id NOT IN (SELECT reverses_invoice_id FROM ar_lines WHERE reverses_invoice_id IS NOT NULL)),
+u AS (SELECT invoice_id, serial_no, sum(line_amount) AS gross, sum(tax_amount) AS tax, max(qty) AS max_qty
+      FROM l WHERE adjustment_id = 0 GROUP BY 1, 2 HAVING sum(line_amount) <> 0),
+sites AS (SELECT p.party_id, s FROM parties p, unnest(p.sites) AS x(s)),
+im AS (SELECT DISTINCT item_id, org_code, item_no FROM item_master)
+SELECT u.invoice_id, u.serial_no, hs.invoice_no, hs.invoice_date, p.name,
+       CASE WHEN st.s.status = 'A' AND st.s.use_code = 'BILL_TO'
+            THEN nullif(concat_ws(', ', st.s.address1, st.s.address2, st.s.address3, st.s.city), '') END,
+       hs.terms_days, hs.order_no, hs.delivery_date, im.item_no, comp.c.chassis_no, comp.c.engine_no, u.max_qty,
+       u.gross, CASE WHEN hs.disc > 0 THEN 0 ELSE hs.disc END, u.tax
+FROM u JOIN hs ON hs.invoice_id = u.invoice_id LEFT JOIN parties p ON p.party_id = hs.party_id
+LEFT JOIN sites st ON st.party_id = hs.party_id AND st.s.site_id = hs.site_id
+  AND st.s.status = 'A' AND st.s.use_code = 'BILL_TO'
+LEFT JOIN comp ON comp.serial = u.serial_no
+LEFT JOIN im ON im.item_id = comp.c.item_id AND im.org_code = comp.c.org_code
+"""
+
 VEHICLE_INVOICED_COLUMNS = (
     "invoice_id bigint, serial_no string, invoice_no string, invoice_date date, customer_name string, "
     "bill_to_address string, terms_days bigint, order_no string, delivery_date date, item_no string, "
@@ -454,6 +489,32 @@ def latest_unit_invoice(t: Tables, base_only: bool = True) -> DataFrame:
     )
 
 
+LATEST_UNIT_INVOICE_SQL = """
+inv AS (SELECT l.serial_no, arg_max({{'invoice_id': h.invoice_id, 'invoice_no': h.invoice_no, 'party_id': h.party_id,
+                                     'invoice_date': h.invoice_date}}, (h.invoice_date, h.invoice_id)) AS x
+        FROM (SELECT DISTINCT invoice_id, serial_no FROM ar_lines
+              WHERE serial_no IS NOT NULL {base}) l
+        JOIN (SELECT invoice_id, max(invoice_no) AS invoice_no, max(invoice_date) AS invoice_date,
+                     max(party_id) AS party_id FROM ar_lines GROUP BY 1 HAVING bool_and(is_complete)) h
+          ON h.invoice_id = l.invoice_id
+        GROUP BY l.serial_no)
+"""
+
+VEHICLE_TRACE_SQL = "WITH " + UNIT_MOVEMENTS_SQL + ", " + LATEST_UNIT_INVOICE_SQL.format(base="AND adjustment_id = 0") + """,
+per AS (SELECT serial,
+               arg_min({'item_id': item_id, 'org_code': org_code}, (txn_ts, txn_id)) AS f,
+               arg_min({'job_no': job_no, 'ts': txn_ts}, (txn_ts, txn_id))
+                 FILTER (WHERE txn_type = 'WIP Completion') AS d,
+               arg_max({'ts': txn_ts, 'order_no': order_no}, (txn_ts, txn_id))
+                 FILTER (WHERE txn_type = 'Sales Order Issue') AS i
+        FROM um GROUP BY serial),
+im AS (SELECT DISTINCT item_id, org_code, item_no FROM item_master)
+SELECT per.serial, per.f.item_id, im.item_no, per.d.job_no, per.d.ts, per.i.ts, per.i.order_no, inv.x.invoice_id,
+       inv.x.invoice_no, p.name
+FROM per LEFT JOIN im ON im.item_id = per.f.item_id AND im.org_code = per.f.org_code
+LEFT JOIN inv ON inv.serial_no = per.serial LEFT JOIN parties p ON p.party_id = inv.x.party_id
+"""
+
 VEHICLE_TRACE_COLUMNS = (
     "serial_no string, item_id bigint, item_no string, job_no string, completion_ts timestamp_ntz, "
     "last_issue_ts timestamp_ntz, order_no string, invoice_id bigint, invoice_no string, customer_name string"
@@ -488,6 +549,22 @@ def sales_vehicle_trace(spark: SparkSession, source) -> DataFrame:
     return vehicle_trace(Tables.of(spark, source))
 
 
+VEHICLE_INVOICE_LINES_SQL = "WITH " + UNIT_MOVEMENTS_SQL + """,
+l AS (SELECT DISTINCT * FROM ar_lines WHERE trx_type = 'VEHICLE'
+      AND invoice_date BETWEEN DATE '2017-01-01' AND DATE '2017-12-31'),
+c AS (SELECT invoice_id FROM l GROUP BY 1 HAVING bool_and(is_complete)),
+b AS (SELECT l.* FROM l JOIN c ON c.invoice_id = l.invoice_id WHERE l.adjustment_id = 0),
+iss AS (SELECT order_no, item_id, count(DISTINCT serial) AS n, max(serial) AS s FROM um
+        WHERE txn_type = 'Sales Order Issue' AND order_no IS NOT NULL GROUP BY 1, 2)
+SELECT b.invoice_id, b.line_num, b.invoice_no, b.invoice_date, b.order_no, b.item_id, b.qty, b.line_amount,
+       b.tax_amount, coalesce(b.serial_no, CASE WHEN iss.n = 1 THEN iss.s END), p.name,
+       CASE WHEN p.party_class = 'EMPLOYEE' THEN p.name END,
+       CASE WHEN p.party_class IS DISTINCT FROM 'EMPLOYEE' THEN p.name END,
+       row_number() OVER (ORDER BY b.invoice_no, b.line_num, b.invoice_id)
+FROM b LEFT JOIN iss ON iss.order_no = b.order_no AND iss.item_id = b.item_id
+LEFT JOIN parties p ON p.party_id = b.party_id
+"""
+
 VEHICLE_INVOICE_LINES_COLUMNS = (
     "invoice_id bigint, line_num bigint, invoice_no string, invoice_date date, order_no string, item_id bigint, "
     "qty decimal(15,3), line_amount decimal(18,2), tax_amount decimal(18,2), serial_no string, customer_name string, "
@@ -529,6 +606,27 @@ def sales_vehicle_invoice_lines(spark: SparkSession, source) -> DataFrame:
     return vehicle_invoice_lines(Tables.of(spark, source))
 
 
+VEHICLE_INVOICE_SQL = "WITH " + UNIT_MOVEMENTS_SQL + ", " + COMPLETION_SQL + """,
+l AS (SELECT DISTINCT * FROM ar_lines WHERE trx_type = 'VEHICLE'
+      AND invoice_date BETWEEN DATE '2017-06-01' AND DATE '2017-06-30'),
+n AS (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY line_num) AS n FROM l WHERE adjustment_id = 0),
+im AS (SELECT DISTINCT item_id, org_code, item_no, description, engine_type, color FROM item_master),
+un AS (SELECT n.invoice_id,
+              list({'n': n.n, 'serial_no': n.serial_no, 'item_no': im.item_no, 'description': im.description,
+                    'engine_type': im.engine_type, 'color': im.color, 'chassis_no': comp.c.chassis_no,
+                    'engine_no': comp.c.engine_no, 'unit_price': n.unit_price} ORDER BY n.n) AS units
+       FROM n LEFT JOIN im ON im.item_id = n.item_id AND im.org_code = n.org_code
+       LEFT JOIN comp ON comp.serial = n.serial_no GROUP BY n.invoice_id),
+d AS (SELECT invoice_id, max(invoice_no) AS invoice_no, max(invoice_date) AS invoice_date, max(party_id) AS party_id,
+             coalesce(sum(line_amount) FILTER (WHERE adjustment_id = 0), 0) AS sales,
+             coalesce(sum(line_amount) FILTER (WHERE adjustment_id IS DISTINCT FROM 0), 0) AS discount
+      FROM l GROUP BY 1)
+SELECT d.invoice_id, d.invoice_no, d.invoice_date, p.name, coalesce(un.units, []), d.sales, d.discount,
+       d.sales + d.discount, round((d.sales + d.discount) * 0.12, 2),
+       d.sales + d.discount + round((d.sales + d.discount) * 0.12, 2)
+FROM d LEFT JOIN un ON un.invoice_id = d.invoice_id LEFT JOIN parties p ON p.party_id = d.party_id
+"""
+
 VEHICLE_INVOICE_COLUMNS = (
     "invoice_id bigint, invoice_no string, invoice_date date, customer_name string, "
     "units array<struct<n:int,serial_no:string,item_no:string,description:string,engine_type:string,color:string,"
