@@ -819,6 +819,28 @@ CHECK_VOUCHER_COLUMNS = (
 )
 
 
+# What the check voucher and check print return apart from the amounts in words.
+CHECK_VOUCHER_AMOUNTS_SQL = """
+WITH p AS (SELECT * FROM ap_payments WHERE method = 'CHECK'
+           AND check_date BETWEEN DATE '2017-06-01' AND DATE '2017-06-30'),
+vc AS (SELECT invoice_id, max(invoice_no) AS invoice_no, max(vat_code) AS vat_code
+       FROM (SELECT DISTINCT * FROM ap_invoice_lines) GROUP BY 1),
+a AS (SELECT p.payment_id, u.pos AS n, u.app.invoice_id AS invoice_id, u.app.invoice_amount_paid AS amt,
+             coalesce(u.app.wht_amount, 0) AS wht
+      FROM p, LATERAL (SELECT unnest(p.invoices) AS app, generate_subscripts(p.invoices, 1) AS pos) u),
+l AS (SELECT a.payment_id, sum(a.amt + a.wht) AS check_amount, count(*) AS cnt,
+             list({'n': a.n, 'invoice_no': vc.invoice_no, 'invoice_amount': a.amt,
+                   'vat': CAST(CASE WHEN vc.vat_code = 'V12' THEN round(a.amt * 12 / 112, 2) ELSE 0 END AS DECIMAL(18,2)),
+                   'wht': a.wht, 'pay_amount': a.amt + a.wht} ORDER BY a.n) AS invoices
+      FROM a LEFT JOIN vc ON vc.invoice_id = a.invoice_id GROUP BY 1)
+SELECT p.payment_id, p.voucher_no, p.check_no, p.check_date, p.bank_account, s.name, coalesce(l.check_amount, 0),
+       coalesce(l.invoices, []),
+       coalesce((SELECT list({'left_n': 2 * k - 1, 'right_n': CASE WHEN 2 * k <= l.cnt THEN 2 * k END} ORDER BY k)
+                 FROM range(1, (l.cnt + 1) // 2 + 1) AS r(k)), [])
+FROM p LEFT JOIN l ON l.payment_id = p.payment_id LEFT JOIN parties s ON s.party_id = p.party_id
+"""
+
+
 def two_up_pairs(count: Column) -> Column:
     """Pairs (1,2), (3,4), ... of item numbers 1..count; the last right_n is NULL when count is odd."""
     k = F.sequence(F.lit(1), F.greatest((count + 1) / 2, F.lit(1)).cast("int"))
@@ -880,6 +902,14 @@ CHECK_PRINT_COLUMNS = (
 )
 
 
+CHECK_PRINT_AMOUNTS_SQL = """
+SELECT p.payment_id, p.check_no, p.check_date,
+       CASE WHEN trim(p.payee_name) <> '' THEN trim(p.payee_name) ELSE s.name END, p.amount
+FROM ap_payments p LEFT JOIN parties s ON s.party_id = p.party_id
+WHERE p.method = 'CHECK' AND p.status <> 'VOIDED' AND p.check_date BETWEEN DATE '2017-06-01' AND DATE '2017-06-30'
+"""
+
+
 def check_print(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFrame:
     """Print feed for a check run: payee, amount, amount in words and cents."""
     pays = t.ap_payments.where(

@@ -506,6 +506,28 @@ COLLECTION_RECEIPT_COLUMNS = (
 )
 
 
+# What the collection receipt returns apart from the amount in words.
+COLLECTION_RECEIPT_AMOUNTS_SQL = """
+WITH r AS (SELECT * FROM ar_receipts WHERE kind = 'CASH'
+           AND receipt_date BETWEEN DATE '2017-06-01' AND DATE '2017-06-30'),
+inv AS (SELECT invoice_id, max(invoice_no) AS invoice_no FROM ar_lines GROUP BY 1),
+a AS (SELECT r.receipt_id, u.pos AS n, u.app FROM r,
+      LATERAL (SELECT unnest(r.applications) AS app, generate_subscripts(r.applications, 1) AS pos) u),
+l AS (SELECT a.receipt_id, count(*) AS cnt, sum(a.app.amount_applied) AS total_paid,
+             sum(coalesce(a.app.wht_amount, 0)) AS total_wht,
+             list({'n': a.n, 'invoice_no': inv.invoice_no, 'amount_applied': a.app.amount_applied,
+                   'wht_amount': a.app.wht_amount} ORDER BY a.n) AS invoices
+      FROM a LEFT JOIN inv ON inv.invoice_id = a.app.invoice_id GROUP BY 1)
+SELECT r.receipt_id, r.receipt_no, r.receipt_date, p.name, r.amount, coalesce(l.invoices, []),
+       coalesce(l.total_paid, 0), coalesce(l.total_wht, 0), r.amount - coalesce(l.total_paid, 0),
+       CASE WHEN r.amount - coalesce(l.total_paid, 0) > 0 THEN 'ADVANCE'
+            WHEN r.amount - coalesce(l.total_paid, 0) < 0 THEN 'BALANCE PAYABLE' END,
+       coalesce((SELECT list({'left_n': 2 * k - 1, 'right_n': CASE WHEN 2 * k <= l.cnt THEN 2 * k END} ORDER BY k)
+                 FROM range(1, (l.cnt + 1) // 2 + 1) AS q(k)), [])
+FROM r LEFT JOIN l ON l.receipt_id = r.receipt_id LEFT JOIN parties p ON p.party_id = r.party_id
+"""
+
+
 def collection_receipt(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFrame:
     """Collection receipt document: invoices two-up, totals, advance or balance payable, words."""
     receipts = t.ar_receipts.where(in_range(F.col("receipt_date"), start, end) & (F.col("kind") == "CASH"))
@@ -546,6 +568,17 @@ MISC_RECEIPT_COLUMNS = (
 )
 
 
+MISC_RECEIPT_AMOUNTS_SQL = """
+WITH r AS (SELECT * FROM ar_receipts WHERE kind = 'MISC'
+           AND receipt_date BETWEEN DATE '2017-01-01' AND DATE '2017-12-31'),
+a AS (SELECT receipt_id, sum(app.amount_applied) AS applied FROM (SELECT receipt_id, unnest(applications) AS app FROM r)
+      GROUP BY 1)
+SELECT r.receipt_id, r.receipt_no, r.voucher_no, r.receipt_date, r.payment_source, r.amount, r.currency,
+       coalesce(a.applied, 0), r.check_bank, r.comments
+FROM r LEFT JOIN a ON a.receipt_id = r.receipt_id
+"""
+
+
 def misc_receipt(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1]) -> DataFrame:
     """Receipts for cash with no invoice: source, comment, amount and amount in words."""
     receipts = t.ar_receipts.where(in_range(F.col("receipt_date"), start, end) & (F.col("kind") == "MISC"))
