@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import parse_mixed_date
-from ledgerframe.plans import reference as m
+from ledgerframe.plans import preparation as m
 from tests.conftest import assert_same, data_root, duck
 
 CASES = [
