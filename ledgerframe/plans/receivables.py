@@ -723,3 +723,10 @@ def deposit_summary(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFram
 
 def ar_deposit_summary(spark: SparkSession, source) -> DataFrame:
     return deposit_summary(Tables.of(spark, source))
+
+
+def write_billing_statements(df: DataFrame, path: str) -> DataFrame:
+    """One self-contained JSON record per billing statement, in a folder per month; returns the records read back."""
+    from ledgerframe.plans.outputs import burst_documents
+
+    return burst_documents(df, "invoice_id", "invoice_date", path)

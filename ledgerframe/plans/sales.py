@@ -675,3 +675,10 @@ def vehicle_invoice(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1], trx_type: s
 
 def sales_vehicle_invoice(spark: SparkSession, source) -> DataFrame:
     return vehicle_invoice(Tables.of(spark, source))
+
+
+def write_vehicle_invoices(df: DataFrame, path: str) -> DataFrame:
+    """One self-contained JSON record per vehicle invoice, in a folder per month; returns the records read back."""
+    from ledgerframe.plans.outputs import burst_documents
+
+    return burst_documents(df, "invoice_id", "invoice_date", path)
