@@ -4,8 +4,9 @@ The extract is read with its declared schema (a mismatch fails the read),
 repeated rows are dropped, and every journal is checked as a whole:
 debits must equal credits in entered amounts, each line must carry exactly
 one side, and every account must exist.  Journals that fail go whole to a
-quarantine table with the reasons.  Lines are clustered by journal once, so
-de-duplication, the journal checks and the join back share one shuffle.
+quarantine table with the reasons.  Repeated rows collapse map-side during
+de-duplication and the journal checks are partial aggregations, so neither a
+heavily copied line nor a very long journal lands whole in one task.
 
 Both tables are written with dynamic partition overwrite on the period
 (``yyyy-MM`` of the effective date): a rerun on the same extract replaces
@@ -40,7 +41,7 @@ WHERE NOT (j.unbalanced OR j.bad_side OR j.bad_account)
 def checked_lines(t: Tables) -> DataFrame:
     """Distinct extract lines with their journal's rejection reason (NULL when accepted)."""
     t.validate_all(["gl_journal_lines", "gl_accounts"])
-    lines = t.gl_journal_lines.repartition("journal_id").dropDuplicates(["journal_id", "line_num"])
+    lines = t.gl_journal_lines.dropDuplicates(["journal_id", "line_num"])
     known = F.broadcast(t.gl_accounts.select("account_id", F.lit(True).alias("_known")))
     flagged = lines.join(known, "account_id", "left")
     one_side = flagged.entered_dr.isNull() != flagged.entered_cr.isNull()

@@ -489,7 +489,6 @@ def voucher(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFrame:
     """
     lines = (
         t.ap_invoice_lines.where(in_range(F.col("gl_date"), start, end))
-        .repartition("invoice_id")
         .dropDuplicates(["invoice_id", "line_num"])
     )
     heads = lines.groupBy("invoice_id").agg(
@@ -587,7 +586,6 @@ def foreign_voucher(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1], ledger_curr
         .select("entry_id", "line_num", F.col("doc_id").alias("invoice_id"), "account_id", "entered_dr", "entered_cr",
                 "accounted_dr", "accounted_cr")
         .join(heads.select("invoice_id"), "invoice_id", "left_semi")
-        .repartition("invoice_id")
         .dropDuplicates(["entry_id", "line_num"])
         .join(account_names(t), "account_id", "left")
     )
@@ -1032,7 +1030,6 @@ def subledger_voucher(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1], prepaymen
         t.subledger_lines.where((F.col("doc_kind") == "AP_INVOICE") & in_range(F.col("accounting_date"), start, end))
         .select("entry_id", "line_num", F.col("doc_id").alias("invoice_id"), "event_type", "accounting_class",
                 "account_id", "accounted_dr", "accounted_cr")
-        .repartition("invoice_id")
         .dropDuplicates(["entry_id", "line_num"])
     )
     if prepayments_only:

@@ -32,10 +32,9 @@ VATABLE, EXEMPT, ZERO_RATED = "VAT12", "VAT-EXEMPT", "VAT0-ZR"
 
 
 def _doc_lines(t: Tables, doc_type: str, start, end) -> DataFrame:
-    """Distinct lines of one document type dated in range, clustered by invoice."""
+    """Distinct lines of one document type dated in range."""
     return (
         t.ar_lines.where((F.col("doc_type") == doc_type) & in_range(F.col("invoice_date"), start, end))
-        .repartition("invoice_id")
         .dropDuplicates(["invoice_id", "line_num"])
     )
 

@@ -41,8 +41,8 @@ def discount_line():
 
 
 def _invoices(t: Tables, cond) -> DataFrame:
-    """Distinct receivables lines passing ``cond``, clustered by invoice."""
-    return t.ar_lines.where(cond).repartition("invoice_id").dropDuplicates(["invoice_id", "line_num"])
+    """Distinct receivables lines passing ``cond``."""
+    return t.ar_lines.where(cond).dropDuplicates(["invoice_id", "line_num"])
 
 
 def _complete(lines: DataFrame) -> DataFrame:

@@ -59,7 +59,6 @@ def withholding_by_invoice(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1]) -> D
     """Expanded withholding per invoice, tax code and third-party supplier."""
     lines = (
         t.ap_invoice_lines.where(in_range(F.col("gl_date"), start, end))
-        .repartition("invoice_id")
         .dropDuplicates(["invoice_id", "line_num"])
     )
     heads = lines.groupBy("invoice_id").agg(
@@ -128,7 +127,6 @@ def withholding_lines(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1]) -> DataFr
     """Withholding per invoice line with rate, base, merchant and purchase order."""
     lines = (
         t.ap_invoice_lines.where(in_range(F.col("gl_date"), start, end))
-        .repartition("invoice_id")
         .dropDuplicates(["invoice_id", "line_num"])
     )
     live = lines.groupBy("invoice_id").agg(F.max("cancelled_date").alias("cancelled_date")).where(

@@ -1,8 +1,9 @@
 """Printable journal vouchers: one nested record per journal, payment or receipt.
 
 Each voucher is built by grouping its own lines (a bounded group) into an
-ordered array; lines are clustered on the voucher key once so that
-de-duplication, line arrays and voucher totals share a single shuffle.
+ordered array.  Repeated extract rows collapse in the map-side half of
+the de-duplication, so a voucher with many copies of a line never moves
+those copies whole into one task.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ LINE_STRUCT = (
 
 
 def _journal_lines(t: Tables, cond) -> DataFrame:
-    """Distinct ledger lines passing ``cond``, clustered by journal, with account fields."""
-    lines = t.gl_journal_lines.where(cond).repartition("journal_id").dropDuplicates(["journal_id", "line_num"])
+    """Distinct ledger lines passing ``cond``, with account fields."""
+    lines = t.gl_journal_lines.where(cond).dropDuplicates(["journal_id", "line_num"])
     acc = accounts(t).select("account_id", "account_no", "account_name", "cost_center", "model")
     return lines.join(acc, "account_id", "left")
 
@@ -299,7 +300,6 @@ def journal_voucher_receipts(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) ->
         t.subledger_lines.where((F.col("doc_kind") == "AR_RECEIPT") & in_range(F.col("accounting_date"), start, end))
         .select("entry_id", "line_num", F.col("doc_id").alias("receipt_id"), "account_id", "accounting_date",
                 "accounted_dr", "accounted_cr")
-        .repartition("receipt_id")
         .dropDuplicates(["entry_id", "line_num"])
         .join(account_names(t), "account_id", "left")
     )

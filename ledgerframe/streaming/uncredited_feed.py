@@ -59,7 +59,7 @@ def feed_rows(t: Tables, cursor=CURSOR, candidates: DataFrame | None = None) ->
     ``candidates`` (invoice_id) limits the invoices considered, as a
     micro-batch does; checks and amounts always use the full tables.
     """
-    lines = t.ar_lines.repartition("invoice_id").dropDuplicates(["invoice_id", "line_num"])
+    lines = t.ar_lines.dropDuplicates(["invoice_id", "line_num"])
     base = F.col("adjustment_id") == 0
     heads = lines.groupBy("invoice_id").agg(
         F.max("invoice_no").alias("invoice_no"), F.max("created_ts").alias("created_ts"),
