@@ -622,21 +622,28 @@ apps AS (SELECT p.*, u.app, u.pos FROM ap_payments p
          LEFT JOIN LATERAL (SELECT unnest(p.invoices) AS app, generate_subscripts(p.invoices, 1) AS pos) u ON true
          WHERE p.check_date BETWEEN DATE '2017-01-01' AND DATE '2017-12-31')
 SELECT a.payment_id, a.pos, a.method, s.name, a.check_no, a.voucher_no, a.check_date, a.amount, a.gl_date,
-       a.status, a.or_number, a.released_date, a.app.invoice_id, h.invoice_no, h.voucher_no,
+       a.status, a.or_number, a.released_date, h.invoice_id, h.invoice_no, h.voucher_no,
        a.app.invoice_amount_paid, a.app.wht_amount
 FROM apps a LEFT JOIN heads h ON h.invoice_id = a.app.invoice_id LEFT JOIN parties s ON s.party_id = a.party_id
 """
 
 
 def payments(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1]) -> DataFrame:
-    """One row per payment and invoice paid; a payment without invoices keeps one row."""
+    """One row per payment and invoice paid; a payment without invoices keeps one row.
+
+    Invoice fields, the id included, come from the invoice and are NULL when
+    the listed invoice does not exist.
+    """
     pays = payment_applications(t.ap_payments.where(in_range(F.col("check_date"), start, end)))
-    invoices = ap_headers(t).select("invoice_id", "invoice_no", F.col("voucher_no").alias("invoice_voucher_no"))
+    invoices = ap_headers(t).select(
+        F.col("invoice_id").alias("listed_invoice_id"), "invoice_id", "invoice_no",
+        F.col("voucher_no").alias("invoice_voucher_no"),
+    )
     out = (
-        pays.withColumn("invoice_id", F.col("app.invoice_id"))
+        pays.withColumn("listed_invoice_id", F.col("app.invoice_id"))
         .withColumn("invoice_amount_paid", F.col("app.invoice_amount_paid"))
         .withColumn("wht_amount", F.col("app.wht_amount"))
-        .join(invoices, "invoice_id", "left")
+        .join(invoices, "listed_invoice_id", "left")
         .join(party_names(t, name_col="supplier_name"), "party_id", "left")
     )
     return conform(out, PAYMENTS_COLUMNS)
