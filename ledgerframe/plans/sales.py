@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import in_range
 from ledgerframe.functions.money import nz
-from ledgerframe.functions.text import site_address
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.shaping import conform, typed_null
 from ledgerframe.plans.common import (
-    UNIT_MOVEMENTS_SQL, account_names, ar_lines, items, party_names, party_sites, unit_movements,
+    UNIT_MOVEMENTS_SQL, account_names, items, party_names, party_sites, unit_movements,
 )
 from ledgerframe.plans.receivables import document_sites
 from ledgerframe.sources.tables import Tables

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.dates import in_range
 from ledgerframe.functions.money import nz
 from ledgerframe.operators.shaping import conform
-from ledgerframe.plans.common import account_names, ap_headers, ap_lines, ar_headers, ar_lines, party_names
+from ledgerframe.plans.common import account_names, ap_headers, ap_lines, ar_lines, party_names
 from ledgerframe.plans.payables import VAT_RATE, wht_rate
 from ledgerframe.sources.tables import Tables
 
