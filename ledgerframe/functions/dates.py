@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,14 +89,18 @@ def in_range(col: Column, start, end) -> Column:
     return cond
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ts_in_days(col: Column, start, end) -> Column:
     """Timestamps falling on the whole days ``start``..``end`` inclusive."""
-    import datetime as _dt
-
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (col >= F.lit(_dt.datetime.combine(start, _dt.time())).cast("timestamp_ntz"))
+        cond = cond & (col >= ntz(start))
     if end is not None:
-        nxt = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
-        cond = cond & (col < F.lit(nxt).cast("timestamp_ntz"))
+        cond = cond & (col < ntz(end + dt.timedelta(days=1)))
     return cond

@@ -20,8 +20,13 @@ class SchemaMismatch(ValueError):
 
 
 def _plain(dtype: T.DataType) -> str:
-    """Type text without nullability, for comparing stored and declared types."""
-    return dtype.simpleString()
+    """Type text without nullability, for comparing stored and declared types.
+
+    Zone-less Parquet timestamps are inferred as ``timestamp`` when a session
+    turns off NTZ inference; they still read as declared (``timestamp_ntz``),
+    and a zoned column would fail that read, so both spellings compare equal.
+    """
+    return dtype.simpleString().replace("timestamp_ntz", "timestamp")
 
 
 def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> None:

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.functions.dates import ntz
 from ledgerframe.operators.shaping import conform
 from ledgerframe.plans.common import unit_movements
 from ledgerframe.schemas import TABLE_SCHEMAS
@@ -65,7 +66,7 @@ def feed_rows(t: Tables, cursor=CURSOR, candidates: DataFrame | None = None) ->
         F.max("invoice_no").alias("invoice_no"), F.max("created_ts").alias("created_ts"),
         F.bool_and("is_complete").alias("is_complete"), F.max("reverses_invoice_id").alias("reverses_invoice_id"),
         F.sum(F.when(~F.col("adjustment_id").eqNullSafe(0), F.col("line_amount"))).alias("discount_sum"),
-    ).where((F.col("created_ts") > F.lit(cursor).cast("timestamp_ntz")) & F.col("is_complete")
+    ).where((F.col("created_ts") > ntz(cursor)) & F.col("is_complete")
             & F.col("reverses_invoice_id").isNull())
     if candidates is not None:
         heads = heads.join(candidates.select("invoice_id").distinct(), "invoice_id", "left_semi")
