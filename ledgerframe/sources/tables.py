@@ -55,6 +55,7 @@ class Tables:
         self.root = root.rstrip("/") if root else None
         self.validate = validate
         self._frames: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
@@ -91,6 +92,12 @@ class Tables:
             return self.read(name)
         raise AttributeError(name)
 
+    def row_count(self, name: str) -> int:
+        """Rows of an extract, counted once per instance (Parquet answers from file footers)."""
+        if name not in self._counts:
+            self._counts[name] = self.read(name).count()
+        return self._counts[name]
+
     def validate_all(self, names: list[str]) -> None:
         """Check the named extracts up front, before any job is planned."""
         for name in names:
