@@ -1068,4 +1068,5 @@ def ap_voucher_subledger(spark: SparkSession, source) -> DataFrame:
 
 
 def ap_voucher_prepayment(spark: SparkSession, source) -> DataFrame:
+    """Subledger vouchers of invoices that apply an advance, with invoice and application entries."""
     return subledger_voucher(Tables.of(spark, source), prepayments_only=True)
