@@ -91,3 +91,14 @@ def move(txn_id, item_id, qty, ts, txn_type="PO Receipt", subinventory="FG", **k
                subinventory=subinventory, qty=D(qty), actual_cost=D("1"))
     row.update(kw)
     return row
+
+
+def sl_line(entry_id, line_num, doc_kind, doc_id, account_id, dr=None, cr=None, **kw):
+    row = dict(entry_id=entry_id, line_num=line_num, application="SL", doc_kind=doc_kind, doc_id=doc_id,
+               event_type="EVENT", accounting_class="CLASS", account_id=account_id,
+               accounting_date=dt.date(2017, 6, 15), currency="PHP",
+               accounted_dr=None if dr is None else D(dr), accounted_cr=None if cr is None else D(cr),
+               entered_dr=None if dr is None else D(dr), entered_cr=None if cr is None else D(cr),
+               transfer_status="Y")
+    row.update(kw)
+    return row

@@ -107,3 +107,58 @@ def test_asset_life_and_book_value(spark):
     rows = {r.asset_id: r for r in assets.additions(t).collect() if r.level == "ASSET"}
     assert (rows[1].life_text, rows[1].nbv) == ("10.00", D("1124611.50"))
     assert rows[2].life_text == "7.06"
+
+
+def test_check_voucher_vat_withholding_and_pay(spark):
+    from ledgerframe.plans import payables
+    from tests.builders import payment
+
+    t = tables(
+        spark,
+        ap_payments=[payment(1, [(1, D("280.00"), D("-5.00")), (2, D("1680.00"), D("-15.00"))])],
+        ap_invoice_lines=[ap_line(1, vat_code="V12"), ap_line(2, vat_code="V12")],
+        parties=[party(1, "Made-up Supplier")],
+    )
+    (r,) = payables.check_voucher(t).collect()
+    assert [(x.vat, x.wht, x.pay_amount) for x in r.invoices] == [
+        (D("30.00"), D("-5.00"), D("275.00")), (D("180.00"), D("-15.00"), D("1665.00"))]
+    assert r.check_amount == D("1940.00")
+    assert (r.amount_words, r.cents_words) == ("ONE THOUSAND NINE HUNDRED FORTY", None)
+    assert [(p.left_n, p.right_n) for p in r.pairs] == [(1, 2)]
+
+
+def test_prepayment_voucher_totals(spark):
+    from ledgerframe.plans import payables
+    from tests.builders import sl_line
+
+    lines = [
+        sl_line(1, 1, "AP_INVOICE", 5, 2, dr="3950.00", event_type="INVOICE VALIDATED", accounting_class="ITEM EXPENSE"),
+        sl_line(1, 2, "AP_INVOICE", 5, 1, cr="3950.00", event_type="INVOICE VALIDATED", accounting_class="LIABILITY"),
+        sl_line(2, 1, "AP_INVOICE", 5, 1, dr="3950.00", event_type="PREPAYMENT APPLIED", accounting_class="LIABILITY"),
+        sl_line(2, 2, "AP_INVOICE", 5, 3, cr="3950.00", event_type="PREPAYMENT APPLIED", accounting_class="PREPAID"),
+        sl_line(3, 1, "AP_INVOICE", 6, 1, cr="10.00", event_type="INVOICE VALIDATED", accounting_class="LIABILITY"),
+    ]
+    t = tables(spark, subledger_lines=lines, ap_invoice_lines=[ap_line(5, invoice_amount=D("3950.00")), ap_line(6)],
+               parties=[party(1, "Made-up Supplier")],
+               gl_accounts=[account(1, "21100"), account(2, "50000"), account(3, "11800")])
+    (r,) = payables.subledger_voucher(t, prepayments_only=True).collect()
+    assert r.invoice_id == 5 and r.total_debit == r.total_credit == D("7900.00")
+    assert [e.accounting_class for e in r.entries][:2] == ["LIABILITY", "LIABILITY"]
+
+
+def test_posting_summary_columns(spark):
+    from tests.builders import sl_line
+
+    t = tables(
+        spark,
+        ar_lines=[ar_line(1, 1, doc_type="BILLING STATEMENT", line_amount=D("142680.00"), tax_amount=D("17121.60"))],
+        subledger_lines=[sl_line(1, 1, "AR_INVOICE", 1, 3, dr="159801.60"),
+                         sl_line(1, 2, "AR_INVOICE", 1, 1, cr="142680.00"),
+                         sl_line(1, 3, "AR_INVOICE", 1, 2, cr="17121.60")],
+        parties=[party(1, "Made-up Customer")],
+        gl_accounts=[account(1, "41600"), account(2, "63000"), account(3, "11300")],
+    )
+    (r,) = receivables.posting_summary(t).collect()
+    assert r.gross == D("159801.60")
+    assert (r.acct_41600, r.acct_63000) == (D("142680.00"), D("17121.60"))
+    assert all(r[f"acct_{a}"] == 0 for a in receivables.POSTING_ACCOUNTS if a not in ("41600", "63000"))
