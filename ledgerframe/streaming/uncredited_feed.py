@@ -105,13 +105,16 @@ def read_cursor(spark: SparkSession, cursor_path: str, default=CURSOR):
 
 def run_feed_stream(
     spark: SparkSession, source, landing: str, feed_path: str, checkpoint: str, cursor_path: str,
-    start_cursor=CURSOR, files_per_batch: int = 1,
-) -> None:
-    """Process every extract file waiting in ``landing`` and stop.
+    start_cursor=CURSOR, files_per_batch: int = 1, every: str | None = None,
+):
+    """Process the extract files arriving in ``landing``.
 
     Files are taken in name order, ``files_per_batch`` at a time.  Feed rows
     land in ``feed_path/batch_id=N``; the cursor table at ``cursor_path`` holds
-    the highest ``created_ts`` delivered so far.
+    the highest ``created_ts`` delivered so far.  Without ``every`` the files
+    waiting now are processed and the call returns when done; with ``every``
+    (e.g. '5 minutes') the query keeps running on that schedule and is
+    returned to the caller.
     """
     t = Tables.of(spark, source)
 
@@ -130,10 +133,13 @@ def run_feed_stream(
         .parquet(landing)
         .writeStream.foreachBatch(deliver)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
+    if every:
+        return query
     query.awaitTermination()
+    return None
 
 
 def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
