@@ -66,7 +66,7 @@ def party_names(t: Tables, id_col: str = "party_id", name_col: str = "party_name
     return t.parties.select(F.col("party_id").alias(id_col), F.col("name").alias(name_col))
 
 
-def posted_lines(t: Tables, cond=None) -> DataFrame:
+def ledger_lines(t: Tables, cond=None) -> DataFrame:
     """Distinct ledger lines passing ``cond``; the filter runs before de-duplication."""
     lines = t.gl_journal_lines
     if cond is not None:
