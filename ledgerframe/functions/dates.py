@@ -104,3 +104,22 @@ def ts_in_days(col: Column, start, end) -> Column:
     if end is not None:
         cond = cond & (col < ntz(end + dt.timedelta(days=1)))
     return cond
+
+
+def date_label(date: Column, style: str = "us", padded: bool = False) -> Column:
+    """Render a date for print.
+
+    'us' gives '06/30/2017', 'iso' '2017-06-30', 'long' 'June 30, 2017'.  With
+    ``padded`` the long month name is right-padded to nine characters
+    ('June      30, 2017'), as fixed-width report months are.
+    """
+    if style == "us":
+        return F.date_format(date, "MM/dd/yyyy")
+    if style == "iso":
+        return F.date_format(date, "yyyy-MM-dd")
+    if style == "long":
+        month = F.date_format(date, "MMMM")
+        if padded:
+            month = F.rpad(month, 9, " ")
+        return F.concat(month, F.lit(" "), F.date_format(date, "dd, yyyy"))
+    raise ValueError(f"unknown date style {style!r}")

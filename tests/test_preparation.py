@@ -44,3 +44,15 @@ def test_spell_amounts_covers_every_document(spark):
     n = con.execute("SELECT (SELECT count(*) FROM ap_payments) + (SELECT count(*) FROM ar_receipts)").fetchone()[0]
     assert out.count() == n
     assert out.where(F.col("check_words").isNull() | F.col("receipt_words").isNull()).count() == 0
+
+
+@pytest.mark.parametrize(
+    "style,padded,expected",
+    [("us", False, "06/30/2017"), ("iso", False, "2017-06-30"), ("long", False, "June 30, 2017"),
+     ("long", True, "June      30, 2017")],
+)
+def test_date_label(spark, style, padded, expected):
+    from ledgerframe.functions.dates import date_label
+
+    df = spark.createDataFrame([(dt.date(2017, 6, 30),)], "d date")
+    assert df.select(date_label(F.col("d"), style, padded).alias("x")).first().x == expected
