@@ -9,6 +9,7 @@ from tests.conftest import assert_same, data_root, duck
 
 CASES = [
     (m.normalize_dates_query, m.NORMALIZE_DATES_SQL),
+    (m.spell_amounts_query, m.SPELL_AMOUNTS_SQL),
     (m.clean_addresses_query, m.CLEAN_ADDRESSES_SQL),
     (m.expand_account_segments_query, m.ACCOUNT_SEGMENTS_SQL),
     (m.assign_periods_query, m.ASSIGN_PERIODS_SQL),
