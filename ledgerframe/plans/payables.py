@@ -846,6 +846,19 @@ FROM p LEFT JOIN l ON l.payment_id = p.payment_id LEFT JOIN parties s ON s.party
 """
 
 
+def _check_voucher_sql() -> str:
+    from ledgerframe.plans.preparation import with_words_sql
+
+    return with_words_sql(
+        CHECK_VOUCHER_AMOUNTS_SQL,
+        ["payment_id", "voucher_no", "check_no", "check_date", "bank_account", "supplier_name", "check_amount",
+         "invoices", "pairs"],
+        "check_amount",
+        "payment_id, voucher_no, check_no, check_date, bank_account, supplier_name, amount, upper(sign || words), "
+        "'AND ' || frac, invoices, pairs",
+    )
+
+
 def two_up_pairs(count: Column) -> Column:
     """Pairs (1,2), (3,4), ... of item numbers 1..count; the last right_n is NULL when count is odd."""
     k = F.sequence(F.lit(1), F.greatest((count + 1) / 2, F.lit(1)).cast("int"))
@@ -915,6 +928,15 @@ WHERE p.method = 'CHECK' AND p.status <> 'VOIDED' AND p.check_date BETWEEN DATE
 """
 
 
+def _check_print_sql() -> str:
+    from ledgerframe.plans.preparation import with_words_sql
+
+    return with_words_sql(
+        CHECK_PRINT_AMOUNTS_SQL, ["payment_id", "check_no", "check_date", "payee", "amount"], "amount",
+        "payment_id, check_no, check_date, payee, amount, upper(sign || words), 'AND ' || frac",
+    )
+
+
 def check_print(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFrame:
     """Print feed for a check run: payee, amount, amount in words and cents."""
     pays = t.ap_payments.where(
@@ -1070,3 +1092,8 @@ def ap_voucher_subledger(spark: SparkSession, source) -> DataFrame:
 def ap_voucher_prepayment(spark: SparkSession, source) -> DataFrame:
     """Subledger vouchers of invoices that apply an advance, with invoice and application entries."""
     return subledger_voucher(Tables.of(spark, source), prepayments_only=True)
+
+
+# What the check voucher and check print return, amounts in words included.
+CHECK_VOUCHER_SQL = _check_voucher_sql()
+CHECK_PRINT_SQL = _check_print_sql()

@@ -529,6 +529,19 @@ FROM r LEFT JOIN l ON l.receipt_id = r.receipt_id LEFT JOIN parties p ON p.party
 """
 
 
+def _collection_receipt_sql() -> str:
+    from ledgerframe.plans.preparation import with_words_sql
+
+    return with_words_sql(
+        COLLECTION_RECEIPT_AMOUNTS_SQL,
+        ["receipt_id", "receipt_no", "receipt_date", "customer_name", "amount", "invoices", "total_paid", "total_wht",
+         "gap", "gap_label", "pairs"],
+        "amount",
+        "receipt_id, receipt_no, receipt_date, customer_name, amount, sign || words || coalesce(' & ' || frac, ''), "
+        "invoices, total_paid, total_wht, gap, gap_label, pairs",
+    )
+
+
 def collection_receipt(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFrame:
     """Collection receipt document: invoices two-up, totals, advance or balance payable, words."""
     receipts = t.ar_receipts.where(in_range(F.col("receipt_date"), start, end) & (F.col("kind") == "CASH"))
@@ -580,6 +593,19 @@ FROM r LEFT JOIN a ON a.receipt_id = r.receipt_id
 """
 
 
+def _misc_receipt_sql() -> str:
+    from ledgerframe.plans.preparation import with_words_sql
+
+    return with_words_sql(
+        MISC_RECEIPT_AMOUNTS_SQL,
+        ["receipt_id", "receipt_no", "voucher_no", "receipt_date", "payment_source", "amount", "currency", "applied",
+         "check_bank", "comments"],
+        "amount",
+        "receipt_id, receipt_no, voucher_no, receipt_date, payment_source, amount, currency, applied, check_bank, "
+        "comments, sign || words || coalesce(' & ' || frac, '')",
+    )
+
+
 def misc_receipt(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1]) -> DataFrame:
     """Receipts for cash with no invoice: source, comment, amount and amount in words."""
     receipts = t.ar_receipts.where(in_range(F.col("receipt_date"), start, end) & (F.col("kind") == "MISC"))
@@ -731,3 +757,8 @@ def write_billing_statements(df: DataFrame, path: str) -> DataFrame:
     from ledgerframe.plans.outputs import burst_documents
 
     return burst_documents(df, "invoice_id", "invoice_date", path)
+
+
+# What the collection and miscellaneous receipts return, amounts in words included.
+COLLECTION_RECEIPT_SQL = _collection_receipt_sql()
+MISC_RECEIPT_SQL = _misc_receipt_sql()

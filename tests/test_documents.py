@@ -22,6 +22,21 @@ def test_amounts_match_sql(spark, query, sql, words, folder):
     assert_same(query(spark, path).drop(*words), duck(path), sql)
 
 
+FULL = [
+    (payables.ap_check_voucher, payables.CHECK_VOUCHER_SQL),
+    (payables.ap_check_print, payables.CHECK_PRINT_SQL),
+    (receivables.ar_collection_receipt, receivables.COLLECTION_RECEIPT_SQL),
+    (receivables.ar_misc_receipt, receivables.MISC_RECEIPT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", FULL, ids=[c[0].__name__ for c in FULL])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_documents_match_sql(spark, query, sql, folder):
+    path = str(data_root() / folder)
+    assert_same(query(spark, path), duck(path), sql)
+
+
 def test_check_voucher_words_and_totals(spark):
     df = payables.ap_check_voucher(spark, str(data_root() / "sf0.01"))
     bad = df.where(
