@@ -82,8 +82,9 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int
         try:
             for batch in batches:
                 rows = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    ids = np.frombuffer(encoder.encode(text.as_py()) + end, "<u4")
+                encoded = encoder.encode_all(t.as_py() for t in batch.column(1))
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                    ids = np.frombuffer(ids + end, "<u4")
                     record = frame(ids.astype(f"<u{width}").tobytes())
                     if sink is None:
                         target, folder = _open_folder(path)

@@ -8,12 +8,13 @@ encoded once per worker.  Other tokenizers encode each text whole.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerframe.llm.common import Memo
+from ledgerframe.llm.common import MEMO_ENTRIES
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -24,6 +25,16 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+# Characters of text that are encoded together, and unseen words that go to the tokenizer in one call.
+GROUP_CHARS = 1 << 20
+CALL_WORDS = 1000
+
+# Letters, then ASCII marks.
+MARKED = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]+)")
+# Below this character, lower-casing is the same everywhere and one to one.
+PLAIN_CASE = "\u0130"
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
@@ -31,19 +42,67 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        probe = "a b"
-        self.by_word = self._ids(probe) == self._ids("a") + self._ids("b") and self._ids(" ") == b""
-        self.words = Memo(self._ids)
+        self.tokenizer.model._resize_cache(0)  # a word comes only once
+        self.by_word = self._ids("a b") == self._ids("a") + self._ids("b") and self._ids(" ") == b""
+        self.by_mark = self._ids("a.") == self._ids("a") + self._ids(".")
+        self.by_case = self._ids("Aé É") != self._ids("aé é")
+        self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, each from those of its letters in lower case and of its marks where that is the same."""
+        known, joined, wanted = self.words, [], set()
+        for word in words:
+            letters, marks = word, ""
+            if not word.isalpha() and self.by_mark and (match := MARKED.fullmatch(word)) and match[1].isalpha():
+                letters, marks = match.groups()
+                wanted.add(marks)
+            if not self.by_case and letters.isalpha() and (letters.isascii() or max(letters) < PLAIN_CASE):
+                letters = letters.lower()
+            wanted.add(letters)
+            if marks or letters is not word:
+                joined.append((word, letters, marks))
+        self._encode_words(list(wanted.difference(known)))
+        known[""] = b""
+        for word, letters, marks in joined:
+            known[word] = known[letters] + known[marks]
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Words of letters alone share a call; each is one word to the tokenizer too."""
+        plain = [w for w in words if w.isalpha()]
+        for word in set(words).difference(plain):
+            self.words[word] = self._ids(word)
+        for at in range(0, len(plain), CALL_WORDS):
+            some = plain[at:at + CALL_WORDS]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.flatnonzero(np.diff(np.array(found.word_ids, float), append=-1)) + 1
+            if len(ends) == len(some):
+                ids, cuts = np.array(found.ids, "<u4").tobytes(), [0, *(4 * ends).tolist()]
+                self.words.update(zip(some, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+            else:
+                self.words.update((w, self._ids(w)) for w in some)
+
+    def encode_all(self, texts):
+        """The ids of each text, in order; NULL and empty texts have none."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(held)
+                held, size = [], 0
+        yield from self._encode_group(held)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            return self._ids(text)
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+            return [self._ids(t) if t else b"" for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.words) > MEMO_ENTRIES:
+            self.words.clear()
+        self._learn(list(set().union(*split).difference(self.words)))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
