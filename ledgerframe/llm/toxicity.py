@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 THRESHOLD = 0.3
 # Labelled texts from which the models may learn; more are sampled down to about this many.
 MAX_LABELLED = 200_000
-# A word beyond this many characters is judged by its beginning in the models' counts; no word is left out.
+# They mark where a word begins and ends.
 WORD_ENDS = ("^", "$")
 
 
@@ -127,7 +127,7 @@ class ClassModels:
 
 
 def _difference(texts: DataFrame, models, name: str) -> DataFrame:
-    """``texts`` with the log-likelihood difference per word; 0 where there is no word."""
+    """``texts`` with the log-likelihood difference per word; NULL where there is no word."""
 
     def score(batches):
         words = Memo(models.value.word)
@@ -136,7 +136,7 @@ def _difference(texts: DataFrame, models, name: str) -> DataFrame:
             found = []
             for text in batch.column(at):
                 own = WORD.findall((text.as_py() or "").lower())
-                found.append(math.fsum(map(words.__getitem__, own)) / len(own) if own else 0.0)
+                found.append(math.fsum(map(words.__getitem__, own)) / len(own) if own else None)
             yield put_column(batch, name, pa.array(found, pa.float64()))
 
     return texts.mapInArrow(score, with_column(texts.schema, name, T.DoubleType()))
@@ -167,9 +167,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = N
     """``docs`` with a last column ``toxicity`` from 0 to 1; all other columns stay as they are.
 
     ``labels`` holds (doc_id, toxic 0/1).  ``learn`` and ``check`` say by doc_id which labelled rows feed the models
-    and which the curve; they should not overlap.  NULL and empty texts get
-    the score of a text that speaks for neither class.  Without labels of both classes every row
-    scores by their share alone.  A column named ``toxicity`` in ``docs`` is replaced.
+    and which the curve; they should not overlap.  Texts without words, NULL among them, score 0.
+    Without labels the models say nothing, and every text with words scores 0.5.  A column named ``toxicity`` in ``docs`` is replaced.
     """
     share = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
     learn, check = share < 2 if learn is None else learn, share == 3 if check is None else check
@@ -180,10 +179,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = N
     models = docs.sparkSession.sparkContext.broadcast(ClassModels(dict(zip(
         counts["gram"].to_pylist(), zip(counts["ordinary"].to_pylist(), counts["toxic"].to_pylist(), strict=True), strict=True
     ))))
-    curve = _difference(known.where(check).select("text", "label"), models, "difference").select("difference", "label").toArrow()
+    curve = _difference(known.where(check).select("text", "label"), models, "difference").select("difference", "label").dropna().toArrow()
     slope, start = fit_curve(curve["difference"].to_numpy(), curve["label"].to_numpy().astype(float))
     scored = _difference(docs, models, "toxicity")
-    return scored.withColumn("toxicity", 1 / (1 + F.exp(-(F.col("toxicity") * F.lit(slope) + F.lit(start)))))
+    curved = 1 / (1 + F.exp(-(F.col("toxicity") * F.lit(slope) + F.lit(start))))
+    return scored.withColumn("toxicity", F.coalesce(curved, F.lit(0.0)))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
