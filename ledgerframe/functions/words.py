@@ -1,7 +1,7 @@
 """Amounts in words, built from column expressions (no Python per row).
 
 The whole part is spelled in three-digit groups with the scale words
-thousand, million and billion; tens are hyphenated (twenty-eight) and no
+thousand to quadrillion, which covers every ``decimal(18,2)``; tens are hyphenated (twenty-eight) and no
 'and' appears inside the words.  Two print styles are offered:
 
 * check style: upper case, cents as ``AND nn/100``;
@@ -21,7 +21,7 @@ SMALL_NUMBERS = [
 ]
 TENS = ["Twenty", "Thirty", "Forty", "Fifty", "Sixty", "Seventy", "Eighty", "Ninety"]
 # Scale words for successive three-digit groups above the units group.
-SCALES = ["Thousand", "Million", "Billion"]
+SCALES = ["Thousand", "Million", "Billion", "Trillion", "Quadrillion"]
 
 
 def _word(words: list[str], index: Column) -> Column:

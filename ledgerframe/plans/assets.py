@@ -11,7 +11,6 @@ from ledgerframe.functions.dates import in_range
 from ledgerframe.functions.money import nz
 from ledgerframe.operators.dedupe import distinct_rows
 from ledgerframe.operators.shaping import conform
-from ledgerframe.plans.common import checked_broadcast
 from ledgerframe.sources.tables import Tables
 
 YEAR_2017 = (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
@@ -76,9 +75,9 @@ def additions(t: Tables, book: str = "CORP", start=YEAR_2017[0], end=YEAR_2017[1
     acc = t.gl_accounts.select("account_id", "account_no")
     detail = (
         assets.join(_depreciation_to(assets, start, end), ["asset_id", "book"], "left")
-        .join(checked_broadcast(t, "gl_accounts", acc.select(F.col("account_id").alias("asset_account_id"),
+        .join((acc.select(F.col("account_id").alias("asset_account_id"),
                                      F.col("account_no").alias("asset_account"))), "asset_account_id", "left")
-        .join(checked_broadcast(t, "gl_accounts", acc.select(F.col("account_id").alias("expense_account_id"),
+        .join((acc.select(F.col("account_id").alias("expense_account_id"),
                                      F.col("account_no").alias("expense_account"))), "expense_account_id", "left")
         .withColumn("life_text", life_text(F.col("life_months")))
         .withColumn("cost", F.col("cost_amount"))

@@ -1,12 +1,8 @@
 """Lookups and document views shared by the reports.
 
-Dimension sizes drive the join strategy.  ``gl_accounts`` and
-``item_master`` are reference tables (hundreds to a few thousand rows, not
-growing with the facts); they are broadcast explicitly after their row count
-is checked against ``MAX_BROADCAST_ROWS``.  Parties grow with the
-business; their joins are left to Spark, which broadcasts them only when the
-planner's size estimate or adaptive execution's measured size is under the
-broadcast threshold, and otherwise shuffles both sides.
+Lookup tables carry no join hints: Spark broadcasts a side only when its
+estimated or, under adaptive execution, measured size is under the broadcast
+threshold, and otherwise shuffles both sides.
 """
 
 from __future__ import annotations
@@ -17,19 +13,6 @@ from pyspark.sql import functions as F
 from ledgerframe.operators.dedupe import distinct_rows
 from ledgerframe.sources.tables import Tables
 
-# Largest reference table broadcast by name; beyond it Spark's own size-checked
-# join selection (and adaptive re-planning) decides.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def checked_broadcast(t: Tables, table: str, df: DataFrame) -> DataFrame:
-    """Hint ``df`` (derived from reference table ``table``) for broadcast if that table is small enough.
-
-    The count comes from Parquet footers and is taken once per ``Tables``.
-    """
-    return F.broadcast(df) if t.row_count(table) <= MAX_BROADCAST_ROWS else df
-
-
 AP_HEADER = [
     "invoice_id", "invoice_no", "voucher_no", "doc_type", "party_id", "terms_days", "invoice_date", "gl_date",
     "due_date", "cancelled_date", "currency", "exchange_rate", "invoice_amount", "liability_account_id",
@@ -44,22 +27,20 @@ AR_HEADER = [
 
 
 def accounts(t: Tables, prefix: str = "") -> DataFrame:
-    """The chart of accounts (a fixed reference table), ready to broadcast."""
+    """The chart of accounts (a fixed reference table)."""
     acc = t.gl_accounts
     if prefix:
         acc = acc.select(*[F.col(c).alias(prefix + c) for c in acc.columns])
-    return checked_broadcast(t, "gl_accounts", acc)
+    return acc
 
 
 def account_names(t: Tables, id_col: str = "account_id") -> DataFrame:
-    return checked_broadcast(
-        t, "gl_accounts", t.gl_accounts.select(F.col("account_id").alias(id_col), "account_no", "account_name")
-    )
+    return t.gl_accounts.select(F.col("account_id").alias(id_col), "account_no", "account_name")
 
 
 def items(t: Tables) -> DataFrame:
     """Item master, one row per (item_id, org_code); a fixed reference table."""
-    return checked_broadcast(t, "item_master", distinct_rows(t.item_master, "item_master"))
+    return distinct_rows(t.item_master, "item_master")
 
 
 def party_names(t: Tables, id_col: str = "party_id", name_col: str = "party_name") -> DataFrame:

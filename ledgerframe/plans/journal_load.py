@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.money import nz
 from ledgerframe.operators.shaping import conform
-from ledgerframe.plans.common import checked_broadcast
 from ledgerframe.schemas import TABLE_SCHEMAS
 from ledgerframe.sources.sinks import write_partitioned
 from ledgerframe.sources.tables import Tables
@@ -43,7 +42,7 @@ def checked_lines(t: Tables) -> DataFrame:
     """Distinct extract lines with their journal's rejection reason (NULL when accepted)."""
     t.validate_all(["gl_journal_lines", "gl_accounts"])
     lines = t.gl_journal_lines.dropDuplicates(["journal_id", "line_num"])
-    known = checked_broadcast(t, "gl_accounts", t.gl_accounts.select("account_id", F.lit(True).alias("_known")))
+    known = t.gl_accounts.select("account_id", F.lit(True).alias("_known"))
     flagged = lines.join(known, "account_id", "left")
     one_side = flagged.entered_dr.isNull() != flagged.entered_cr.isNull()
     journals = flagged.groupBy("journal_id").agg(

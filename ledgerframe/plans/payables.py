@@ -21,7 +21,7 @@ from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.shaping import conform
 from ledgerframe.operators.subtotals import level_rollup
 from ledgerframe.plans.common import (
-    accounts, account_names, ap_headers, checked_broadcast, ap_lines, party_names, party_sites, payment_applications,
+    accounts, account_names, ap_headers, ap_lines, party_names, party_sites, payment_applications,
 )
 from ledgerframe.sources.tables import Tables
 
@@ -256,7 +256,7 @@ def gl_control_reconciliation(t: Tables, as_of=AS_OF, control_accounts=("21100",
         .groupBy("party_id")
         .agg(F.sum(to_ledger(F.col("open_amount"), F.col("exchange_rate"))).alias("subledger_open"))
     )
-    acc = checked_broadcast(t, "gl_accounts", t.gl_accounts.where(F.col("account_no").isin(*control_accounts)).select("account_id"))
+    acc = t.gl_accounts.where(F.col("account_no").isin(*control_accounts)).select("account_id")
     gl = (
         t.gl_journal_lines.where((F.col("status") == "P") & (F.col("effective_date") <= F.lit(as_of)))
         .join(acc, "account_id")

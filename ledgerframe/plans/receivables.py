@@ -20,7 +20,7 @@ from ledgerframe.functions.text import site_address
 from ledgerframe.functions.words import receipt_words
 from ledgerframe.operators.shaping import conform
 from ledgerframe.plans.common import (
-    ar_headers, ar_lines, checked_broadcast, party_names, party_sites, receipt_applications,
+    ar_headers, ar_lines, party_names, party_sites, receipt_applications,
 )
 from ledgerframe.plans.payables import two_up_pairs
 from ledgerframe.sources.tables import Tables
@@ -282,7 +282,7 @@ def posting_summary(
         F.max("invoice_no").alias("invoice_no"), F.max("party_id").alias("party_id"),
         F.sum(F.col("line_amount") + F.col("tax_amount")).alias("gross"),
     )
-    acc = checked_broadcast(t, "gl_accounts", t.gl_accounts.where(F.col("account_no").isin(*posting_accounts)).select("account_id", "account_no"))
+    acc = t.gl_accounts.where(F.col("account_no").isin(*posting_accounts)).select("account_id", "account_no")
     postings = (
         t.subledger_lines.where(F.col("doc_kind") == "AR_INVOICE")
         .join(acc, "account_id")

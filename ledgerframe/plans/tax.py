@@ -107,8 +107,8 @@ h AS (SELECT invoice_id, max(gl_date) AS gl_date, max(cancelled_date) AS cancell
 m AS (SELECT invoice_id, arg_min(merchant_name, line_num) AS merchant_name,
              arg_min(merchant_tax_no, line_num) AS merchant_tax_no
       FROM l WHERE line_type = 'ITEM' AND merchant_name IS NOT NULL GROUP BY 1),
-pl AS (SELECT invoice_id, arg_min(po_line_id, line_num) AS po_line_id FROM l WHERE po_line_id IS NOT NULL GROUP BY 1),
 po AS (SELECT DISTINCT po_line_id, po_no FROM po_lines),
+pl AS (SELECT invoice_id, arg_min(po_no, line_num) AS po_no FROM l JOIN po ON po.po_line_id = l.po_line_id GROUP BY 1),
 w AS (SELECT l.*, CASE l.wht_code WHEN 'W010' THEN 1 WHEN 'W020' THEN 2 WHEN 'W100' THEN 10 END AS rate_pct
       FROM l JOIN h ON h.invoice_id = l.invoice_id
       WHERE l.line_type = 'AWT' AND h.cancelled_date IS NULL
@@ -116,10 +116,9 @@ w AS (SELECT l.*, CASE l.wht_code WHEN 'W010' THEN 1 WHEN 'W020' THEN 2 WHEN 'W1
 SELECT w.invoice_id, w.line_num, w.voucher_no, w.invoice_date, w.invoice_no, w.party_id, p.name, p.tax_no,
        w.wht_code, w.rate_pct, a.account_no, w.amount,
        -w.amount * CASE w.rate_pct WHEN 1 THEN 100 WHEN 2 THEN 50 WHEN 10 THEN 10 END,
-       w.third_party_id, m.merchant_name, m.merchant_tax_no, po.po_no
+       w.third_party_id, m.merchant_name, m.merchant_tax_no, pl.po_no
 FROM w LEFT JOIN parties p ON p.party_id = w.party_id LEFT JOIN gl_accounts a ON a.account_id = w.account_id
 LEFT JOIN m ON m.invoice_id = w.invoice_id LEFT JOIN pl ON pl.invoice_id = w.invoice_id
-LEFT JOIN po ON po.po_line_id = pl.po_line_id
 """
 
 
@@ -140,10 +139,10 @@ def withholding_lines(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1]) -> DataFr
     )
     first_po = (
         lines.where(F.col("po_line_id").isNotNull())
+        .select("invoice_id", "line_num", "po_line_id")
+        .join(t.po_lines.select("po_line_id", "po_no").dropDuplicates(["po_line_id"]), "po_line_id")
         .groupBy("invoice_id")
-        .agg(F.min_by("po_line_id", "line_num").alias("first_po_line_id"))
-        .join(t.po_lines.select(F.col("po_line_id").alias("first_po_line_id"), "po_no").dropDuplicates(["first_po_line_id"]),
-              "first_po_line_id", "left")
+        .agg(F.min_by("po_no", "line_num").alias("po_no"))
     )
     party = t.parties.select("party_id", F.col("name").alias("supplier_name"), F.col("tax_no").alias("supplier_tin"))
     out = (

@@ -45,8 +45,6 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
 # (application id, path) of extracts whose stored schema was already checked in
 # this Spark application, so reports run back to back check each file once.
 _CHECKED: set[tuple[str, str]] = set()
-# Row counts of reference extracts, per (application id, path), for broadcast decisions.
-_COUNTS: dict[tuple[str, str], int] = {}
 
 
 class Tables:
@@ -57,7 +55,6 @@ class Tables:
         self.root = root.rstrip("/") if root else None
         self.validate = validate
         self._frames: dict[str, DataFrame] = {}
-        self._counts: dict[str, int] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
@@ -94,18 +91,6 @@ class Tables:
             return self.read(name)
         raise AttributeError(name)
 
-    def row_count(self, name: str) -> int:
-        """Rows of an extract, counted once per application and path (Parquet answers from file footers)."""
-        if name not in self._counts:
-            key = (self.spark.sparkContext.applicationId, self.path(name)) if self.root else None
-            if key is not None and key in _COUNTS:
-                self._counts[name] = _COUNTS[key]
-            else:
-                self._counts[name] = self.read(name).count()
-                if key is not None:
-                    _COUNTS[key] = self._counts[name]
-        return self._counts[name]
-
     def validate_all(self, names: list[str]) -> None:
         """Check the named extracts up front, before any job is planned."""
         for name in names:

@@ -60,14 +60,13 @@ def feed_rows(t: Tables, cursor=CURSOR, candidates: DataFrame | None = None) ->
     ``candidates`` (invoice_id) limits the invoices considered, as a
     micro-batch does; checks and amounts always use the full tables.
     """
-    lines = t.ar_lines.dropDuplicates(["invoice_id", "line_num"])
+    lines = t.ar_lines.where(F.col("created_ts") > ntz(cursor)).dropDuplicates(["invoice_id", "line_num"])
     base = F.col("adjustment_id") == 0
     heads = lines.groupBy("invoice_id").agg(
         F.max("invoice_no").alias("invoice_no"), F.max("created_ts").alias("created_ts"),
         F.bool_and("is_complete").alias("is_complete"), F.max("reverses_invoice_id").alias("reverses_invoice_id"),
         F.sum(F.when(~F.col("adjustment_id").eqNullSafe(0), F.col("line_amount"))).alias("discount_sum"),
-    ).where((F.col("created_ts") > ntz(cursor)) & F.col("is_complete")
-            & F.col("reverses_invoice_id").isNull())
+    ).where(F.col("is_complete") & F.col("reverses_invoice_id").isNull())
     if candidates is not None:
         heads = heads.join(candidates.select("invoice_id").distinct(), "invoice_id", "left_semi")
     reversed_ids = t.ar_lines.where(F.col("reverses_invoice_id").isNotNull()).select(
@@ -94,12 +93,17 @@ def sales_uncredited_feed(spark: SparkSession, source) -> DataFrame:
     return feed_rows(Tables.of(spark, source))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is there that matches ``path``, which may hold wildcards."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jvm_path))
+
+
 def read_cursor(spark: SparkSession, cursor_path: str, default=CURSOR):
     """The last committed cursor, or ``default`` when none has been committed."""
-    try:
-        row = spark.read.parquet(cursor_path).agg(F.max("cursor").alias("c")).first()
-    except Exception:  # no cursor committed yet
+    if not path_exists(spark, cursor_path):
         return default
+    row = spark.read.parquet(cursor_path).agg(F.max("cursor").alias("c")).first()
     return row.c if row and row.c is not None else default
 
 
@@ -109,7 +113,9 @@ def run_feed_stream(
 ):
     """Process the extract files arriving in ``landing``.
 
-    Files are taken in name order, ``files_per_batch`` at a time.  Feed rows
+    The stream's checkpoint decides which files are new, and invoices that
+    earlier batches have delivered are left out.  So an invoice that comes
+    late, or shares its timestamp with one delivered before, is neither lost nor repeated.  Feed rows
     land in ``feed_path/batch_id=N``; the cursor table at ``cursor_path`` holds
     the highest ``created_ts`` delivered so far.  Without ``every`` the files
     waiting now are processed and the call returns when done; with ``every``
@@ -120,7 +126,11 @@ def run_feed_stream(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         cursor = read_cursor(spark, cursor_path, start_cursor)
-        rows = feed_rows(t, cursor, candidates=batch).persist()
+        rows = feed_rows(t, start_cursor, candidates=batch)
+        if path_exists(spark, f"{feed_path}/batch_id=*"):
+            earlier = spark.read.parquet(feed_path).where(F.col("batch_id") != batch_id).select("invoice_id")
+            rows = rows.join(earlier, "invoice_id", "left_anti").select(rows.columns)
+        rows = rows.persist()
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(feed_path))
         newest = rows.agg(F.max("created_ts").alias("c")).first().c
