@@ -16,7 +16,7 @@ from ledgerframe.session import ensure_checkpoint_dir
 WORD = re.compile(r"\w+")
 
 # Entries a per-worker memo may hold before it starts afresh.
-MEMO_ENTRIES = 800_000
+MEMO_ENTRIES = 250_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
