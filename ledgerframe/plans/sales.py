@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import in_range
 from ledgerframe.functions.money import nz
+from ledgerframe.operators.joins import left_join_sparse
 from ledgerframe.operators.numbering import number_rows
 from ledgerframe.operators.shaping import conform, typed_null
 from ledgerframe.plans.common import (
@@ -453,13 +454,13 @@ def vehicle_invoiced(t: Tables, start=YEAR_2017[0], end=YEAR_2017[1], series: st
                         "item_no"),
         ["completion_item_id", "completion_org"], "left",
     )
-    out = (
+    billed = (
         units.join(heads, "invoice_id")
         .withColumn("discount", F.when(F.col("discount_sum") > 0, F.lit(0)).otherwise(F.col("discount_sum")))
         .join(party_names(t, name_col="customer_name"), "party_id", "left")
         .join(bill_to, ["party_id", "site_id"], "left")
-        .join(completion, "serial_no", "left")
     )
+    out = left_join_sparse(billed, completion, ["serial_no"], ["invoice_id"])
     return conform(out, VEHICLE_INVOICED_COLUMNS)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.dates import in_range
 from ledgerframe.functions.money import net
+from ledgerframe.operators.joins import left_join_sparse
 from ledgerframe.operators.shaping import conform
 from ledgerframe.plans.common import accounts, account_names, ap_headers, party_names
 from ledgerframe.sources.tables import Tables
@@ -203,12 +204,10 @@ def journal_voucher_payments(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) ->
     )
     payments = t.ap_payments.select("payment_id", "check_no", F.col("voucher_no").alias("check_voucher_no"))
     invoices = ap_headers(t).select("invoice_id", "invoice_no")
-    out = (
-        lines.join(totals, "journal_id")
-        .join(links, ["journal_id", "line_num"], "left")
-        .join(payments, "payment_id", "left")
-        .join(invoices, "invoice_id", "left")
-    )
+    # Most ledger lines have no link, so the links get their documents before the lines join them.
+    paid = links.join(payments, "payment_id", "left")
+    traced = left_join_sparse(paid, invoices, ["invoice_id"], ["journal_id", "line_num"])
+    out = lines.join(totals, "journal_id").join(traced, ["journal_id", "line_num"], "left")
     return conform(out, JOURNAL_VOUCHER_PAYMENTS_COLUMNS)
 
 
