@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerframe", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?")
     parser.add_argument("input", nargs="?", help="folder holding <table>.parquet extracts")
-    parser.add_argument("output", nargs="?", help="where to write the result")
+    parser.add_argument("output", nargs="?", help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--list", action="store_true", help="print the report names and exit")
     args = parser.parse_args(argv)
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     df = reports[args.report](spark, args.input)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.output)

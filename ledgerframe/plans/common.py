@@ -7,7 +7,7 @@ threshold, and otherwise shuffles both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.dedupe import distinct_rows
@@ -136,16 +136,13 @@ def unit_movements(t: Tables, cond=None) -> DataFrame:
     ways gives a row for each).  The explode is a narrow step; the result is
     keyed by serial for the per-unit reports.
     """
+    def units(serials: Column, via: str) -> Column:
+        return F.transform(F.filter(serials, lambda s: s.isNotNull()), lambda s: F.struct(s.alias("serial"), F.lit(via).alias("via")))
+
+    listed = F.array_distinct(F.coalesce("lot_serials", F.array().cast("array<string>")))
+    both = F.concat(units(F.array("serial_no"), "SERIAL"), units(listed, "LOT"))
     moves = stock(t, cond)
-    direct = moves.where(F.col("serial_no").isNotNull()).withColumn("serial", F.col("serial_no")).withColumn(
-        "via", F.lit("SERIAL")
-    )
-    lot = (
-        moves.select("*", F.explode(F.array_distinct("lot_serials")).alias("serial"))
-        .where(F.col("serial").isNotNull())
-        .withColumn("via", F.lit("LOT"))
-    )
-    return direct.unionByName(lot)
+    return moves.select("*", F.explode(both).alias("_unit")).select(*moves.columns, "_unit.serial", "_unit.via")
 
 
 # DuckDB statements that describe the serial-to-movement bridge, shared by the

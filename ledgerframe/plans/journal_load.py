@@ -9,8 +9,8 @@ de-duplication and the journal checks are partial aggregations, so neither a
 heavily copied line nor a very long journal lands whole in one task.
 
 Both tables are written with dynamic partition overwrite on the period
-(``yyyy-MM`` of the effective date): a rerun on the same extract replaces
-the periods it touches and never duplicates rows.
+(``yyyy-MM`` of the effective date): a rerun replaces the periods that the
+extract covers, also those it has no more lines for, and never duplicates rows.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.money import nz
 from ledgerframe.operators.shaping import conform
 from ledgerframe.schemas import TABLE_SCHEMAS
-from ledgerframe.sources.sinks import write_partitioned
+from ledgerframe.session import ensure_checkpoint_dir, scratch_folder
+from ledgerframe.sources.sinks import replace_periods
 from ledgerframe.sources.tables import Tables
 
 EXTRACT_COLUMNS = TABLE_SCHEMAS["gl_journal_lines"]
@@ -65,27 +66,31 @@ def accepted_lines(t: Tables) -> DataFrame:
 
 
 def gl_journal_extract_load(spark: SparkSession, source) -> DataFrame:
-    return accepted_lines(Tables.of(spark, source))
+    """Load the extract into new tables; returns the accepted lines as stored."""
+    folder = scratch_folder(spark, "journal-load")
+    load_journal_extract(spark, source, f"{folder}/lines", f"{folder}/quarantine")
+    return conform(spark.read.schema(f"{EXTRACT_COLUMNS}, period string").parquet(f"{folder}/lines"), EXTRACT_COLUMNS)
 
 
-def load_journal_extract(spark: SparkSession, source, table_path: str, quarantine_path: str) -> dict[str, int]:
+def load_journal_extract(spark: SparkSession, source, table_path: str, quarantine_path: str,
+                         periods: list[str] | None = None) -> dict[str, int]:
     """Write accepted lines and quarantined journals, each partitioned by period.
 
-    Returns the number of lines written to each table.  The checked lines are
-    checkpointed once so both writes and the counts read the same result.
+    ``periods`` names the months ('yyyy-MM') that the extract covers; without it
+    they are those of its lines.  Both tables hold for these months what this
+    extract says and nothing older.  Returns the number of lines written to each table.
+    The checked lines are checkpointed once so both writes and the counts read the same result.
     """
-    from ledgerframe.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     checked = checked_lines(Tables.of(spark, source)).withColumn(
         "period", F.date_format("effective_date", "yyyy-MM")
     ).checkpoint(eager=True)
-    accepted = checked.where(F.col("reason").isNull()).select(
-        *[name for name in conform(checked, EXTRACT_COLUMNS).columns], "period"
-    )
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        *[name for name in conform(checked, EXTRACT_COLUMNS).columns], "reason", "period"
-    )
-    write_partitioned(accepted, table_path, ["period"])
-    write_partitioned(rejected, quarantine_path, ["period"])
-    return {"accepted": accepted.count(), "rejected": rejected.count()}
+    columns = conform(checked, EXTRACT_COLUMNS).columns
+    accepted = checked.where(F.col("reason").isNull()).select(*columns, "period")
+    rejected = checked.where(F.col("reason").isNotNull()).select(*columns, "reason", "period")
+    own = [row.period for row in checked.select("period").distinct().collect() if row.period]
+    covered = sorted({*own, *(periods or [])})
+    replace_periods(accepted, table_path, covered)
+    replace_periods(rejected, quarantine_path, covered)
+    counts = checked.agg(F.count_if(F.col("reason").isNull()).alias("accepted"), F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+    return counts.asDict()

@@ -10,9 +10,8 @@ directly with their own paths.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,17 +20,11 @@ from ledgerframe.operators.shaping import conform
 from ledgerframe.plans.inventory import onhand
 from ledgerframe.plans.payables import voucher
 from ledgerframe.plans.vouchers import journal_voucher
-from ledgerframe.session import ensure_checkpoint_dir
+from ledgerframe.session import scratch_folder
 from ledgerframe.sources.report_xml import read_report_xml, write_report_xml
 from ledgerframe.sources.tables import Tables
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder name under the session's checkpoint folder."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/ledgerframe-{name}-{uuid.uuid4().hex}"
-
-
 # --------------------------------------------------------------------------- XML round trip
 
 def write_voucher_xml(spark: SparkSession, source, path: str | None = None) -> tuple[str, T.StructType]:
@@ -72,12 +65,12 @@ def burst_documents(df: DataFrame, key: str, date_col: str, path: str) -> DataFr
     returns the read-back records with their ``period`` and ``file_group``.
     """
     out = df.withColumn("file_group", F.date_format(F.trunc(date_col, "month"), "yyyy-MM"))
-    out.write.mode("overwrite").partitionBy("file_group").json(path)
+    written = Observation()
+    out.observe(written, F.count(F.lit(1)).alias("n")).write.partitionBy("file_group").json(path)
     back = df.sparkSession.read.schema(out.schema).json(path)
     check = back.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(key).alias("k")).first()
-    expected = df.select(key).distinct().count()
-    if check.n != check.k or check.k != expected:
-        raise RuntimeError(f"burst of {expected} documents read back {check.n} records, {check.k} distinct")
+    if check.n != check.k or check.n != written.get["n"]:
+        raise RuntimeError(f"burst of {written.get['n']} documents read back {check.n} records, {check.k} distinct")
     return back.withColumn("period", F.trunc(date_col, "month"))
 
 

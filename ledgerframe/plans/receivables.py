@@ -23,6 +23,7 @@ from ledgerframe.plans.common import (
     ar_headers, ar_lines, party_names, party_sites, receipt_applications,
 )
 from ledgerframe.plans.payables import two_up_pairs
+from ledgerframe.session import scratch_folder
 from ledgerframe.sources.tables import Tables
 
 YEAR_2017 = (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
@@ -97,7 +98,9 @@ def billing_statement(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFr
 
 
 def ar_billing_statement(spark: SparkSession, source) -> DataFrame:
-    return billing_statement(Tables.of(spark, source))
+    """The month's billing statements, written as one record each and read back."""
+    out = billing_statement(Tables.of(spark, source))
+    return write_billing_statements(out, scratch_folder(spark, "billing-statements")).select(out.columns)
 
 
 # --------------------------------------------------------------------------- credit memos

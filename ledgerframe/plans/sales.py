@@ -23,6 +23,7 @@ from ledgerframe.plans.common import (
     UNIT_MOVEMENTS_SQL, account_names, items, party_names, party_sites, unit_movements,
 )
 from ledgerframe.plans.receivables import document_sites
+from ledgerframe.session import scratch_folder
 from ledgerframe.sources.tables import Tables
 
 YEAR_2017 = (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
@@ -674,7 +675,9 @@ def vehicle_invoice(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1], trx_type: s
 
 
 def sales_vehicle_invoice(spark: SparkSession, source) -> DataFrame:
-    return vehicle_invoice(Tables.of(spark, source))
+    """The month's vehicle invoices, written as one record each and read back."""
+    out = vehicle_invoice(Tables.of(spark, source))
+    return write_vehicle_invoices(out, scratch_folder(spark, "vehicle-invoices")).select(out.columns)
 
 
 def write_vehicle_invoices(df: DataFrame, path: str) -> DataFrame:

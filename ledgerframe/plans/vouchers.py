@@ -18,6 +18,8 @@ from ledgerframe.functions.money import net
 from ledgerframe.operators.joins import left_join_sparse
 from ledgerframe.operators.shaping import conform
 from ledgerframe.plans.common import accounts, account_names, ap_headers, party_names
+from ledgerframe.session import scratch_folder
+from ledgerframe.sources.sinks import write_partitioned
 from ledgerframe.sources.tables import Tables
 
 JUNE_2017 = (dt.date(2017, 6, 1), dt.date(2017, 6, 30))
@@ -81,13 +83,15 @@ def journal_voucher(t: Tables, start=JUNE_2017[0], end=JUNE_2017[1]) -> DataFram
 
 
 def gl_journal_voucher(spark: SparkSession, source) -> DataFrame:
-    return journal_voucher(Tables.of(spark, source))
+    """The month's journal vouchers, written as one record each and read back."""
+    out = journal_voucher(Tables.of(spark, source))
+    path = scratch_folder(spark, "journal-vouchers")
+    write_journal_vouchers(out, path)
+    return spark.read.schema(out.schema).json(path).select(out.columns)
 
 
 def write_journal_vouchers(df: DataFrame, path: str) -> None:
     """One self-contained JSON record per voucher, in a folder per period."""
-    from ledgerframe.sources.sinks import write_partitioned
-
     out = df.withColumn("period", F.date_format(F.trunc("effective_date", "month"), "yyyy-MM"))
     write_partitioned(out, path, ["period"], fmt="json")
 

@@ -46,7 +46,7 @@ def write_report_xml(df: DataFrame, path: str, group: str) -> None:
     """Write rows as ``<LIST_G_GROUP><G_GROUP>...</G_GROUP>...</LIST_G_GROUP>`` files."""
     list_tag, row_tag = _group_field(group)
     (
-        to_report_groups(df).write.mode("overwrite").format("xml")
+        to_report_groups(df).write.format("xml")
         .option("rootTag", list_tag).option("rowTag", row_tag).option("nullValue", "")
         .save(path)
     )

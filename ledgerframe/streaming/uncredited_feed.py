@@ -24,6 +24,8 @@ from ledgerframe.functions.dates import ntz
 from ledgerframe.operators.shaping import conform
 from ledgerframe.plans.common import unit_movements
 from ledgerframe.schemas import TABLE_SCHEMAS
+from ledgerframe.session import scratch_folder
+from ledgerframe.sources.sinks import path_exists
 from ledgerframe.sources.tables import Tables
 
 CURSOR = dt.datetime(2017, 6, 30, 23, 59, 59)
@@ -90,13 +92,13 @@ def feed_rows(t: Tables, cursor=CURSOR, candidates: DataFrame | None = None) ->
 
 
 def sales_uncredited_feed(spark: SparkSession, source) -> DataFrame:
-    return feed_rows(Tables.of(spark, source))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is there that matches ``path``, which may hold wildcards."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jvm_path))
+    """The feed as a stream delivers it from the receivables extract, from an empty feed table on."""
+    t = Tables.of(spark, source)
+    folder = scratch_folder(spark, "uncredited-feed")
+    # A pattern, since a stream takes no path of a single file.
+    landing = t.path("ar_lines").removesuffix("t") + "[t]"
+    run_feed_stream(spark, t, landing, f"{folder}/feed", f"{folder}/stream", f"{folder}/cursor", files_per_batch=1000)
+    return conform(spark.read.schema(f"{FEED_COLUMNS}, batch_id bigint").parquet(f"{folder}/feed"), FEED_COLUMNS)
 
 
 def read_cursor(spark: SparkSession, cursor_path: str, default=CURSOR):

@@ -28,6 +28,22 @@ def test_load_writes_partitions_and_reruns_cleanly(spark, tmp_path):
     assert stored.select("journal_id").intersect(rejected.select("journal_id")).count() == 0
 
 
+def test_corrected_extract_leaves_no_stale_period(spark, tmp_path):
+    path = str(data_root() / "sf0.001")
+    t = Tables(spark, path)
+    table, quarantine = str(tmp_path / "lines"), str(tmp_path / "quarantine")
+    month = F.date_format("effective_date", "yyyy-MM")
+    two = t.gl_journal_lines.where(month.isin("2017-05", "2017-06"))
+    before = m.load_journal_extract(spark, Tables.from_frames(spark, {"gl_journal_lines": two, "gl_accounts": t.gl_accounts}), table, quarantine)
+    assert before["accepted"] > 0
+    # Made up for the test: every May line loses its account, and June has no lines any more.
+    bad = two.where(month == "2017-05").withColumn("account_id", F.lit(-1).cast("long"))
+    frames = Tables.from_frames(spark, {"gl_journal_lines": bad, "gl_accounts": t.gl_accounts})
+    after = m.load_journal_extract(spark, frames, table, quarantine, periods=["2017-05", "2017-06"])
+    assert after["accepted"] == 0 == spark.read.parquet(table).count()
+    assert spark.read.parquet(quarantine).count() == after["rejected"] > 0
+
+
 def test_schema_mismatch_fails(spark, tmp_path):
     bad = str(tmp_path / "bad")
     lines = spark.read.parquet(str(data_root() / "sf0.001" / "gl_journal_lines.parquet"))

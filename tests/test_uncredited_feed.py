@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerframe.sources.tables import Tables
 from ledgerframe.streaming import uncredited_feed as m
 from tests.conftest import assert_same, data_root, duck, rows_of
 
@@ -43,5 +44,5 @@ def test_stream_in_created_order_equals_batch(spark, tmp_path):
     m.run_feed_stream(spark, path, landing, out["feed"], out["checkpoint"], out["cursor"])
     m.run_feed_stream(spark, path, landing, out["feed"], out["checkpoint"], out["cursor"])
     streamed = m.read_feed(spark, out["feed"])
-    assert rows_of(streamed) == rows_of(m.sales_uncredited_feed(spark, path))
+    assert rows_of(streamed) == rows_of(m.feed_rows(Tables(spark, path)))
     assert m.read_cursor(spark, out["cursor"]) == streamed.agg(F.max("created_ts")).first()[0]

@@ -1,8 +1,15 @@
+import csv
 import glob
+from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ledgerframe.plans import ledger, receivables, sales, vouchers
+from ledgerframe.plans import journal_load, ledger, receivables, sales, vouchers
+from ledgerframe.session import ensure_checkpoint_dir
+from ledgerframe.sources import sinks
+from ledgerframe.streaming import uncredited_feed
 from tests.conftest import data_root, norm
 
 
@@ -36,15 +43,50 @@ def test_ledger_book_export(spark, tmp_path):
     df = ledger.gl_ledger_book(spark, str(data_root() / "sf0.001"))
     out = str(tmp_path / "book")
     ledger.export_ledger_book(df, out)
-    files = glob.glob(out + "/part-*.csv")
-    assert len(files) == 1
-    lines = open(files[0], encoding="utf-8").read().splitlines()
-    assert lines[0].split(",")[:3] == ["Seq", "Date", "Voucher No"]
-    back = spark.read.option("header", True).csv(out)
-    seqs = [int(r.Seq) for r in back.collect()]
+    months = [r.m for r in df.select(F.date_format("entry_date", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
+    files = sorted(glob.glob(out + "/period=*/sheet=0/part-*.csv"))
+    assert [f.split("period=")[1][:7] for f in files] == months
+    seqs = []
+    for name in files:
+        with open(name, encoding="utf-8", newline="") as sheet:
+            rows = list(csv.DictReader(sheet, escapechar="\\"))
+        assert list(rows[0])[:3] == ["Seq", "Date", "Voucher No"]
+        seqs += [int(r["Seq"]) for r in rows]
     assert seqs == list(range(1, df.count() + 1))
 
 
+def test_long_month_goes_on_in_another_sheet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SHEET_ROWS", 4)
+    df = spark.range(1, 11).select("id", F.lit("2018-03-05").cast("date").alias("day"))
+    sinks.write_period_sheets(df, str(tmp_path / "out"), [("id", "No.")], "day", "id")
+    files = sorted(glob.glob(str(tmp_path / "out/period=2018-03/sheet=*/part-*.csv")))
+    texts = [Path(f).read_text().split() for f in files]
+    assert texts == [["No.", "1", "2", "3", "4"], ["No.", "5", "6", "7", "8"], ["No.", "9", "10"]]
+
+
+def test_writers_refuse_a_folder_in_use(spark, tmp_path):
+    df = spark.range(3)
+    sinks.write_spreadsheet(df, str(tmp_path / "sheet"), [("id", "No.")], ["id"])
+    with pytest.raises(AnalysisException):
+        sinks.write_spreadsheet(df, str(tmp_path / "sheet"), [("id", "No.")], ["id"])
+
+
+@pytest.mark.parametrize("report, name, pattern", [
+    (ledger.gl_balance_analysis, "balance-analysis", "period=*/*.parquet"),
+    (ledger.gl_ledger_book, "ledger-book", "period=*/sheet=*/*.csv"),
+    (vouchers.gl_journal_voucher, "journal-vouchers", "period=*/*.json"),
+    (receivables.ar_billing_statement, "billing-statements", "file_group=*/*.json"),
+    (sales.sales_vehicle_invoice, "vehicle-invoices", "file_group=*/*.json"),
+    (journal_load.gl_journal_extract_load, "journal-load", "quarantine/period=*/*.parquet"),
+    (uncredited_feed.sales_uncredited_feed, "uncredited-feed", "cursor/*.parquet"),
+])
+def test_report_leaves_its_files(spark, report, name, pattern):
+    root = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/ledgerframe-{name}-*/{pattern}"))
+    report(spark, str(data_root() / "sf0.01"))
+    assert set(glob.glob(f"{root}/ledgerframe-{name}-*/{pattern}")) - before
+
+
 def test_documents_burst(spark, tmp_path):
     path = str(data_root() / "sf0.01")
     bills = receivables.ar_billing_statement(spark, path)
