@@ -8,34 +8,43 @@ where only 80 % of the notice is present.  With 32 bands of one row, such a
 window is missed with a probability of 0.81**32, about 0.1 %; a whole notice
 with 0.75**32, 0.01 %.  Candidates are then verified: the share of the
 template's shingles that occur in the window is counted on the words themselves.
+
+Licenses share much of their wording.  Where several templates match the same
+words, the one with the most matching shingles is told, so a version or a
+variant is not taken for another.  Short statements such as "Licensed under the
+MIT License" are matched word by word instead, as one word decides there.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.common import WORD, Memo, read_table, word_number
+from ledgerframe.llm.license_names import FIRST_WORDS, statements
 
 SHINGLE = 5
 MIN_CONTAINMENT = 0.8
 BANDS = 32
+# Share of a match's words that a larger match may cover before it counts as a part of that one.
+COVERED = 0.9
+
+# Complete license texts, one file each.
+TEXTS = Path(__file__).with_name("license_texts")
 
-# Notices by which texts and source files commonly state their license.
+# Longer notices by which texts and source files commonly state their license.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "MIT": "Released under the MIT License",
     "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "LGPL grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL grant": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
@@ -45,6 +54,11 @@ _SEEDS = np.random.default_rng(5).integers(1, 2**63, size=(2, BANDS), dtype=np.u
 _NEVER = np.uint32(0xFFFFFFFF)
 
 
+def known_templates() -> dict[str, str]:
+    """The notices and the complete license texts."""
+    return NOTICES | {f"{path.stem} text": path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+
+
 def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
@@ -69,7 +83,8 @@ class LicenseIndex:
     def __init__(self, templates: dict[str, str]):
         self.templates: dict[str, set[str]] = {}
         self.bands: dict[int, list[dict[int, list[str]]]] = {}
-        self.marks: dict[int, list[np.ndarray]] = {}
+        # For the low bits of a band value, a bit for each level that has it.
+        self.marks = np.zeros((BANDS, 1 << 16), np.uint32)
         for name, text in templates.items():
             words = words_of(text)
             if len(words) < SHINGLE:
@@ -78,11 +93,10 @@ class LicenseIndex:
             numbers = _shingle_numbers(np.array([word_number(w) for w in words], np.uint64))
             level = max(0, (len(numbers) - 1).bit_length())
             bands = self.bands.setdefault(level, [{} for _ in range(BANDS)])
-            marks = self.marks.setdefault(level, [np.zeros(1 << 16, bool) for _ in range(BANDS)])
             for band in range(BANDS):
                 value = int(_band_values(numbers, band).min())
                 bands[band].setdefault(value, []).append(name)
-                marks[band][value & 0xFFFF] = True
+                self.marks[band, value & 0xFFFF] |= np.uint32(1 << level)
 
     def candidates(self, shingles: np.ndarray) -> set[tuple[str, int, int]]:
         """(template, first shingle, end) of the windows that share a band value with a template."""
@@ -94,7 +108,7 @@ class LicenseIndex:
                 # ``least`` has the minimum of each block of 2**level shingles; a window is two blocks.
                 if level in self.bands:
                     windows = np.minimum(least, np.append(least[1:], _NEVER))
-                    for at in np.flatnonzero(self.marks[level][band][windows & np.uint32(0xFFFF)]).tolist():
+                    for at in np.flatnonzero(self.marks[band][windows & np.uint32(0xFFFF)] & np.uint32(1 << level)).tolist():
                         for name in self.bands[level][band].get(int(windows[at]), ()):
                             found.add((name, at << level, (at + 2) << level))
                 least = np.append(least, np.full(len(least) % 2, _NEVER)).reshape(-1, 2).min(axis=1)
@@ -105,12 +119,16 @@ def license_scan(docs: DataFrame, templates: dict[str, str] | None = None,
                  min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(doc_id, license, containment, first_word, last_word): one row per document and license found.
 
+    Without ``templates``, complete license texts, longer notices and statements that name a license are found.
     Case, punctuation and line breaks don't matter.  Of several places the one
     with the highest containment is told, then the first.  ``first_word`` and ``last_word`` count words
-    from 0 and bound the matching shingles.  NULL and empty texts hold no
+    from 0 and bound the matching words.  NULL and empty texts hold no
     license; rows that repeat a doc_id are scanned each.  Other columns are not read.
     """
-    index = LicenseIndex(NOTICES if templates is None else templates)
+    index = LicenseIndex(known_templates() if templates is None else templates)
+    names = np.zeros(1 << 16, bool)
+    if templates is None:
+        names[[word_number(w) & 0xFFFF for w in FIRST_WORDS]] = True
 
     def scan(batches):
         numbers = Memo(word_number)
@@ -120,14 +138,14 @@ def license_scan(docs: DataFrame, templates: dict[str, str] | None = None,
             # Texts of a batch are scanned as one sequence, in pieces that bound the memory.
             for i, doc_id in enumerate(ids):
                 own = words_of(texts[i].as_py())
-                if len(own) >= SHINGLE:
+                if own:
                     owners.append((doc_id, own))
                     words.append(len(own))
                 if owners and (sum(words[-1:]) > 500_000 or len(owners) >= 1000 or i == len(ids) - 1):
-                    rows += _scan_texts(index, numbers, owners, min_containment)
+                    rows += _scan_texts(index, names, numbers, owners, min_containment)
                     owners, words = [], []
             if owners:
-                rows += _scan_texts(index, numbers, owners, min_containment)
+                rows += _scan_texts(index, names, numbers, owners, min_containment)
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32()), strict=True)],
@@ -137,16 +155,18 @@ def license_scan(docs: DataFrame, templates: dict[str, str] | None = None,
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, FOUND)
 
 
-def _scan_texts(index: LicenseIndex, numbers: Memo, owners: list, min_containment: float) -> list[tuple]:
+def _scan_texts(index: LicenseIndex, names: np.ndarray, numbers: Memo, owners: list, min_containment: float) -> list[tuple]:
     lengths = np.array([len(w) for _, w in owners])
     ends = np.cumsum(lengths)
     starts = ends - lengths
     flat = np.fromiter((numbers[w] for _, words in owners for w in words), np.uint64, int(ends[-1]))
     shingles = _shingle_numbers(flat)
     for back in range(1, SHINGLE):  # shingles that run into the next text stand for nothing
-        shingles[ends[:-1] - back] = 0
-    best: dict[tuple[int, str], tuple] = {}
-    for name, first, end in index.candidates(shingles):
+        into = ends[:-1] - back
+        shingles[into[(into >= 0) & (into < len(shingles))]] = 0
+    # Per text: (license, containment, its words in order).
+    found: dict[int, list[tuple[str, float, list[int]]]] = {}
+    for name, first, end in index.candidates(shingles) if len(shingles) else ():
         wanted = index.templates[name]
         for at in range(np.searchsorted(ends, first, "right"), min(len(owners), np.searchsorted(starts, end, "left"))):
             words = owners[at][1]
@@ -154,9 +174,28 @@ def _scan_texts(index: LicenseIndex, numbers: Memo, owners: list, min_containmen
             places = [(i, s) for i in range(low, high) if (s := " ".join(words[i:i + SHINGLE])) in wanted]
             share = len({s for _, s in places}) / len(wanted)
             if share >= min_containment:
-                found = (-share, places[0][0], places[-1][0] + SHINGLE - 1)
-                best[at, name] = min(best.get((at, name), found), found)
-    return [(owners[at][0], name, -share, first, last) for (at, name), (share, first, last) in sorted(best.items())]
+                found.setdefault(at, []).append((name, share, sorted({i + k for i, _ in places for k in range(SHINGLE)})))
+    places = np.flatnonzero(names[flat & np.uint64(0xFFFF)])
+    owner = np.searchsorted(ends, places, "right")
+    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
+    for at, own in zip(owner[cuts].tolist(), np.split(places, cuts[1:]), strict=False):
+        for name, first, end in statements(owners[at][1], (own - starts[at]).tolist()):
+            found.setdefault(at, []).append((name, 1.0, list(range(first, end))))
+    return [(owners[at][0], *row) for at, matches in sorted(found.items()) for row in _largest(matches)]
+
+
+def _largest(matches: list[tuple[str, float, list[int]]]) -> list[tuple]:
+    """(license, containment, first word, last word) of each license that is not just a part of a larger match."""
+    covered: dict[int, set[str]] = {}
+    best: dict[str, tuple] = {}
+    for name, share, words in sorted(matches, key=lambda m: (-len(m[2]), -m[1], m[0], m[2][0])):
+        if sum(bool(covered.get(w, set()) - {name}) for w in words) >= COVERED * len(words):
+            continue
+        for w in words:
+            covered.setdefault(w, set()).add(name)
+        place = (-share, words[0], words[-1])
+        best[name] = min(best.get(name, place), place)
+    return [(name, -share, first, last) for name, (share, first, last) in sorted(best.items())]
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,33 @@ def test_licenses_are_found_wherever_they_stand(spark, docs, no_docs):
         license_scan.LicenseIndex({"short": "too few words"})
 
 
+def test_licenses_are_told_by_name_version_and_text(spark):
+    # Made-up sentences; the license texts are the complete ones.
+    said = {
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0", "Released under the MIT License": "MIT",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0", "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "Licensed under the MIT License": "MIT", "SPDX-License-Identifier: MIT": "MIT", "It is MIT licensed.": "MIT",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 4": "GPL", "under the GPL version 2.5": "GPL",
+        "distributed under the terms of version 2.1 of the GNU Lesser General Public License": "LGPL-2.1",
+        "Available under the GNU AGPLv3": "AGPL-3.0", "SPDX-License-Identifier: ISC": "ISC", "released under CC0 1.0": "CC0-1.0",
+        "provided under the 3-Clause BSD License": "BSD-3-Clause", "See https://creativecommons.org/licenses/by-sa/3.0/": "CC-BY-SA-3.0",
+        "She studied at MIT and flew an Apache.": None, "A new version of the general plan": None,
+    }
+    wanted = {(i, license) for i, license in enumerate(said.values()) if license}
+    made = list(enumerate(said))
+    for i, path in enumerate(sorted(license_scan.TEXTS.glob("*.txt")), 100):
+        made.append((i, "amber basin " * 700 + path.read_text("utf-8") + " delta ember" * 90))
+        wanted.add((i, f"{path.stem} text"))
+    notice = "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"
+    made.append((200, notice))
+    wanted.add((200, "GPL-2.0"))
+    found = license_scan.license_scan(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == wanted
+
+
 def test_token_records_round_trip(spark, docs, texts, no_docs):
     path = shared_path(spark, "records")
     token_records.write_token_records(docs, path, tokenizer_json(WORD_BPE))
