@@ -5,19 +5,22 @@ before has kept, and its result is written as Parquet and read back, so that a
 stage can be repeated on its own.  The last returns token pieces with their
 places in the sequences.
 
-Rows that repeat a doc_id are one document: they stay or go together.  Rows without a doc_id pass
-the two stages that remove copies.
+The two stages that remove copies keep exactly one row of each group, also where rows repeat a doc_id
+or have none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm import exact_dedup, near_dedup, packing, quality, toxicity
 from ledgerframe.llm.common import read_table, stored
 from ledgerframe.llm.tokens import WORD_BPE, tokenizer_json
 
+# Names each row while copies are removed; doc_ids can be missing or repeated.
+ROW = "own_row_id"
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resemble those labelled as good."""
@@ -32,17 +35,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 
+def _named_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for each row, stored so that the ids stay the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "named-rows")
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, *rank: Column) -> DataFrame:
+    """The row of each group that comes first by ``rank``, then by doc_id; rows without a doc_id come last."""
+    doc_id = F.col("doc_id").cast("long")
+    order = rows.select(ROW, F.struct(*(r.alias(f"rank_{i}") for i, r in enumerate(rank)), doc_id.isNull().alias("no_id"), doc_id.alias("id"), ROW).alias("order"))
+    first = order.join(groups, ROW).groupBy("group").agg(F.min("order").alias("order")).select(f"order.{ROW}")
+    return rows.join(first, ROW, "left_semi")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    copies = exact_dedup.exact_dedup(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _named_rows(spark, docs)
+    groups = exact_dedup.exact_dedup(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    length = F.coalesce(F.length(F.col("text").cast("string")), F.lit(0))
+    return _first_of_each(rows, groups.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")), -length).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = near_dedup.near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _named_rows(spark, docs)
+    groups = near_dedup.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return _first_of_each(rows, groups.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
