@@ -3,8 +3,10 @@
 Texts are ordered by a 64-bit hash, and a run of hashes forms a shard.  Equal
 texts have equal hashes, so a group of copies is one atomic item.  The
 smallest shard capacity for which greedy cutting needs no more than the wanted
-number of shards is found by binary search; the cuts it makes are then 23 hash
-values, and every document finds its shard by comparing with them.
+number of shards is found by binary search.  Within that capacity the shards are
+then cut as evenly as whole groups allow, so one large group doesn't make the
+others fill up to its size.  The cuts are 23 hash values, and every document finds
+its shard by comparing with them.
 
 The greedy check needs group sizes only near the cuts.  It works on the byte
 totals of hash ranges, and ranges that leave it undecided are summed again in
@@ -14,7 +16,7 @@ number of documents.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ FIRST_BITS = 14
 MORE_BITS = 8
 # Groups that may be fetched one by one.
 MAX_GROUPS = 50_000
+# A range of several groups is split while it holds more than this share of a mean shard.
+FINE_SHARE = 0.05
 # Parts in which the rows of a shard are numbered.
 NUMBERING_PARTS = 512
 
@@ -90,6 +94,37 @@ def smallest_capacity(ranges: Ranges, shards: int, finer) -> tuple[int, list[int
             low = middle + 1
 
 
+def even_cuts(ranges: Ranges, capacity: int, shards: int) -> list[int]:
+    """The byte position at which each run ends: near equal runs of whole ranges, none over ``capacity``.
+
+    The capacity must be one for which ``shards`` runs are enough.
+    """
+    ends = [0, *ranges.ends]
+    # From the n-th of these positions on, n more runs can hold the rest.
+    least = [ranges.total]
+    for _ in range(shards):
+        least.append(ends[bisect_left(ends, least[-1] - capacity)])
+    cuts, at = [], 0
+    for left in range(shards, 0, -1):
+        start = ends[at]
+        if start == ranges.total:
+            break
+        # Ranges above the fair share get a run of their own; the others share what is left.
+        sizes = [r[2] for r in ranges.ranges[at:]]
+        large, fair = [], (ranges.total - start) / left
+        while len(large) < len(more := [s for s in sizes if s > fair]):
+            large, fair = more, (ranges.total - start - sum(more)) / (left - len(more))
+        wall = next((i for i, s in enumerate(sizes, at) if s > fair), len(ends) - 1)
+        runs = max(1, round((ends[wall] - start) / fair)) if fair else 1
+        target = start + (ends[wall] - start) / runs if wall > at else ends[at + 1]
+        low = max(at + 1, bisect_left(ends, least[left - 1]))
+        high = bisect_right(ends, start + capacity) - 1
+        near = bisect_left(ends, target)
+        at = min((min(max(i, low), high) for i in (near - 1, near)), key=lambda i: abs(ends[i] - target))
+        cuts.append(ends[at])
+    return cuts
+
+
 def _finer(groups: DataFrame, ranges: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
     inside = F.lit(False)
     key = F.col("text_hash")
@@ -111,7 +146,7 @@ def _totals(groups: DataFrame, bits: int) -> list[tuple[int, int, int, int]]:
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) of every row.
 
-    The largest shard has the fewest bytes that runs of whole groups allow.  A size is the text's UTF-8
+    The largest shard has the fewest bytes that runs of whole groups allow, and the others are near equal.  A size is the text's UTF-8
     bytes plus 8.  A NULL text counts as empty and joins the group of empty texts; rows that repeat
     are separate rows of one group.  Slots number the rows of a shard from 0 without
     gaps.  An empty table gives no rows, and with fewer groups than shards some shards stay empty.
@@ -154,7 +189,12 @@ def shard_cuts(groups: DataFrame, shards: int) -> list[int]:
     ranges = Ranges(_totals(groups, FIRST_BITS))
     if not ranges.total:
         return []
-    _, positions = smallest_capacity(ranges, shards, lambda wanted: _finer(groups, wanted))
+    capacity, _ = smallest_capacity(ranges, shards, lambda wanted: _finer(groups, wanted))
+    while coarse := [r for r in ranges.ranges if r[3] > 1 and r[2] > FINE_SHARE * ranges.total / shards]:
+        widest = max(r[1] for r in coarse)
+        split = [r for r in coarse if r[1] == widest]
+        ranges.set([r for r in ranges.ranges if r not in split] + _finer(groups, split))
+    positions = even_cuts(ranges, capacity, shards)
     begins = {0, *ranges.ends}
     first = dict(zip([0, *ranges.ends[:-1]], [r[0] for r in ranges.ranges], strict=True))
     assert begins.issuperset(positions)

@@ -133,6 +133,18 @@ def test_the_largest_shard_is_as_small_as_runs_allow(docs, texts, no_docs, shard
     assert sharding.shard_documents(no_docs, shards).count() == 0
 
 
+@pytest.mark.parametrize("place", [0, 1000, 2999])
+def test_a_large_group_leaves_the_other_shards_even(place):
+    sizes = [(i * 7919) % 100 + 1 for i in range(3000)]
+    sizes[place] = sum(sizes) // 2
+    ranges = sharding.Ranges([(i, 1, s, 1) for i, s in enumerate(sizes)])
+    capacity, _ = sharding.smallest_capacity(ranges, 24, None)
+    cuts = [0, *sharding.even_cuts(ranges, capacity, 24)]
+    shards = sorted(b - a for a, b in zip(cuts, cuts[1:], strict=False))
+    assert len(shards) == 24 and cuts[-1] == sum(sizes) and shards[-1] == capacity == sizes[place]
+    assert shards[-2] < 1.15 * shards[0]
+
+
 def test_ranges_are_refined_only_where_needed():
     sizes = [(i * 7919) % 1000 + 1 for i in range(4096)]
     sizes[2000] = 700_000
