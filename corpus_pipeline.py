@@ -30,8 +30,11 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity stays under the threshold."""
-    scored = toxicity.toxicity_scores(docs, read_table(spark, sf_dir, "labels"))
+    """Documents whose toxicity stays under the threshold; all where the labels tell nothing about it."""
+    labels = read_table(spark, sf_dir, "labels")
+    if not toxicity.can_learn(docs, labels):
+        return docs
+    scored = toxicity.toxicity_scores(docs, labels)
     return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 

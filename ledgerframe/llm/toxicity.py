@@ -162,6 +162,13 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(a, 1e-6) / scale, b
 
 
+def can_learn(docs: DataFrame, labels: DataFrame) -> bool:
+    """Whether ``docs`` has toxic and ordinary labelled texts, both for the models and for the curve."""
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    known = docs.select("doc_id").join(F.broadcast(label_sample(labels, "toxic", MAX_LABELLED)), "doc_id")
+    return known.where(part != 2).select((part == 3).alias("check"), "label").distinct().count() == 4
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = None, check: Column | None = None,
                     max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``docs`` with a last column ``toxicity`` from 0 to 1; all other columns stay as they are.
