@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.common import stored
 from ledgerframe.operators.numbering import number_rows
 
-# Levels of a block's tree: 64 rows.
-LEVELS = 6
+# Levels of a block's tree: 256 rows.
+LEVELS = 8
 
 ROW_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 STEP = "struct<before: string, after: string>"
@@ -98,7 +98,7 @@ def trees(rows: DataFrame, levels: int = LEVELS) -> DataFrame:
 
 def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     """``rows`` of (group, ...) with each one's ``place`` in its group, from 0, and the group's ``total``."""
-    placed = stored(number_rows(rows, [F.col(c).asc_nulls_first() for c in ["group", *order]], "position"), "numbered-rows")
+    placed = number_rows(rows, [F.col(c).asc_nulls_first() for c in ["group", *order]], "position")
     groups = placed.groupBy(F.col("group").alias("_of")).agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("total"))
     return placed.join(groups, F.col("group").eqNullSafe(F.col("_of"))).withColumn("place", F.col("position") - F.col("_first")).drop(
         "_of", "_first", "position"
