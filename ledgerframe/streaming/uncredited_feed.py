@@ -6,11 +6,14 @@ units issued from the staging area, leaving out reversals and reversed
 invoices.  ``feed_rows`` is the batch form.  ``run_feed_stream`` runs it as a
 Structured Streaming query over a landing folder of receivables line
 extracts: each micro-batch names the new invoices, which are checked and
-valued against the full tables, appended to the feed table under their
+valued against the extract tables, appended to the feed table under their
 batch id (a replayed batch overwrites its own folder, so a restart never
 duplicates rows) and the highest ``created_ts`` delivered is committed as the
 new cursor.  Streaming checkpoints guarantee that every extract file is
 processed once; the persisted cursor makes a later run resume after it.
+
+The feed table is only ever appended to.  Where a later file reverses an invoice that has been
+delivered, its rows are delivered again as 'REVERSED', and ``read_feed`` leaves both out.
 """
 
 from __future__ import annotations
@@ -56,13 +59,21 @@ GROUP BY ok.invoice_id, l.item_id
 """
 
 
-def feed_rows(t: Tables, cursor=CURSOR, candidates: DataFrame | None = None) -> DataFrame:
+# What the feed table holds besides the feed's columns: whether a row is delivered or taken back, and by which batch.
+CHANGE_COLUMNS = "change string, batch_id bigint"
+
+
+def feed_rows(t: Tables, cursor=CURSOR, candidates: DataFrame | None = None, created: tuple | None = None) -> DataFrame:
     """Feed rows for invoices created after ``cursor``.
 
     ``candidates`` (invoice_id) limits the invoices considered, as a
-    micro-batch does; checks and amounts always use the full tables.
+    micro-batch does, and ``created`` (first, last) their created_ts, which all lines of an invoice share, so that
+    only the extract files of that time are read.
     """
-    lines = t.ar_lines.where(F.col("created_ts") > ntz(cursor)).dropDuplicates(["invoice_id", "line_num"])
+    recent = t.ar_lines.where(F.col("created_ts") > ntz(cursor))
+    if created is not None:
+        recent = recent.where(F.col("created_ts").between(ntz(created[0]), ntz(created[1])))
+    lines = recent.dropDuplicates(["invoice_id", "line_num"])
     base = F.col("adjustment_id") == 0
     heads = lines.groupBy("invoice_id").agg(
         F.max("invoice_no").alias("invoice_no"), F.max("created_ts").alias("created_ts"),
@@ -98,7 +109,7 @@ def sales_uncredited_feed(spark: SparkSession, source) -> DataFrame:
     # A pattern, since a stream takes no path of a single file.
     landing = t.path("ar_lines").removesuffix("t") + "[t]"
     run_feed_stream(spark, t, landing, f"{folder}/feed", f"{folder}/stream", f"{folder}/cursor", files_per_batch=1000)
-    return conform(spark.read.schema(f"{FEED_COLUMNS}, batch_id bigint").parquet(f"{folder}/feed"), FEED_COLUMNS)
+    return read_feed(spark, f"{folder}/feed")
 
 
 def read_cursor(spark: SparkSession, cursor_path: str, default=CURSOR):
@@ -124,18 +135,26 @@ def run_feed_stream(
     (e.g. '5 minutes') the query keeps running on that schedule and is
     returned to the caller.
     """
-    t = Tables.of(spark, source)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        # Opened anew for each batch: a folder may have grown since.
+        t = Tables.of(spark, source)
         cursor = read_cursor(spark, cursor_path, start_cursor)
-        rows = feed_rows(t, start_cursor, candidates=batch)
+        first, last = batch.agg(F.min("created_ts"), F.max("created_ts")).first()
+        if first is None:
+            return
+        rows = feed_rows(t, start_cursor, batch, (first, last)).withColumn("change", F.lit("NEW"))
         if path_exists(spark, f"{feed_path}/batch_id=*"):
-            earlier = spark.read.parquet(feed_path).where(F.col("batch_id") != batch_id).select("invoice_id")
+            earlier = _changes(spark, feed_path).where(F.col("batch_id") != batch_id)
             rows = rows.join(earlier, "invoice_id", "left_anti").select(rows.columns)
+            reversed_now = batch.select(F.col("reverses_invoice_id").alias("invoice_id")).where(F.col("invoice_id").isNotNull()).distinct()
+            rows = rows.unionByName(
+                _standing(earlier).join(reversed_now, "invoice_id", "left_semi").withColumn("change", F.lit("REVERSED")).select(rows.columns)
+            )
         rows = rows.persist()
         (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(feed_path))
-        newest = rows.agg(F.max("created_ts").alias("c")).first().c
+        newest = rows.where(F.col("change") == "NEW").agg(F.max("created_ts")).first()[0]
         if newest is not None and newest > cursor:
             spark.createDataFrame([(newest,)], "cursor timestamp_ntz").write.mode("append").parquet(cursor_path)
         rows.unpersist()
@@ -154,6 +173,16 @@ def run_feed_stream(
     return None
 
 
+def _changes(spark: SparkSession, feed_path: str) -> DataFrame:
+    return spark.read.schema(f"{FEED_COLUMNS}, {CHANGE_COLUMNS}").parquet(feed_path)
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """Delivered rows that have not been taken back."""
+    taken_back = changes.where(F.col("change") == "REVERSED").select("invoice_id").distinct()
+    return changes.where(F.col("change") == "NEW").join(taken_back, "invoice_id", "left_anti")
+
+
 def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
-    """Everything delivered so far, without the batch bookkeeping column."""
-    return conform(spark.read.parquet(feed_path), FEED_COLUMNS)
+    """Everything delivered so far and not taken back, without the bookkeeping columns."""
+    return conform(_standing(_changes(spark, feed_path)), FEED_COLUMNS)
