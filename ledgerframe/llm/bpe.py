@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.common import Memo, read_table
-from ledgerframe.llm.tokens import tokenizer_json
+from ledgerframe.llm.tokens import MEMO_WORDS, tokenizer_json
 
 BYTE_BPE = "byte_bpe_50k.json"
 
@@ -143,7 +143,7 @@ def _memo(definition: str) -> tuple[ByteBpe, Memo]:
         ids = bpe.encode_part(piece)
         return ",".join(map(str, ids)).encode(), len(ids), bpe.decode_bytes(ids)
 
-    return bpe, Memo(make)
+    return bpe, Memo(make, MEMO_WORDS)
 
 
 def bpe_digests(docs: DataFrame, definition: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerframe.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"\w+")
 
-# Entries a per-worker memo may hold before it starts afresh.
+# Entries a per-worker memo may hold: half of them recent ones, half those from before.
 MEMO_ENTRIES = 250_000
 
 
@@ -74,16 +74,23 @@ def put_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordB
 
 
 class Memo(dict):
-    """Remembers ``make(key)`` for each key; starts afresh when it is full."""
+    """Remembers ``make(key)`` for each key.
+
+    Once half the limit is reached, the entries become the older half and those from before go, so that keys in steady use stay.
+    """
 
     def __init__(self, make, limit: int = MEMO_ENTRIES):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if 2 * len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        self[key] = value
         return value
 
 

@@ -14,10 +14,11 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerframe.llm.common import MEMO_ENTRIES
-
 WORD_BPE = "word_bpe_49k.json"
 
+# Words whose ids a worker remembers: half of them recent ones, half those from before.
+MEMO_WORDS = 500_000
+
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """The tokenizer file's text, read where the caller runs; tasks get the text, not the path."""
@@ -46,12 +47,21 @@ class TextEncoder:
         self.by_word = self._ids("a b") == self._ids("a") + self._ids("b") and self._ids(" ") == b""
         self.by_mark = self._ids("a.") == self._ids("a") + self._ids(".")
         self.by_case = self._ids("Aé É") != self._ids("aé é")
+        # Recent words, and those from before.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
+    def _unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` not remembered; older ones count as recent again."""
+        missing = words.difference(self.words)
+        back = missing & self.older.keys()
+        self.words.update((w, self.older[w]) for w in back)
+        return missing - back
+
+    def _learn(self, words: set[str]) -> None:
         """Remember the ids of ``words``, each from those of its letters in lower case and of its marks where that is the same."""
         known, joined, wanted = self.words, [], set()
         for word in words:
@@ -64,7 +74,7 @@ class TextEncoder:
             wanted.add(letters)
             if marks or letters is not word:
                 joined.append((word, letters, marks))
-        self._encode_words(list(wanted.difference(known)))
+        self._encode_words(list(self._unknown(wanted)))
         known[""] = b""
         for word, letters, marks in joined:
             known[word] = known[letters] + known[marks]
@@ -99,9 +109,9 @@ class TextEncoder:
         if not self.by_word:
             return [self._ids(t) if t else b"" for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > MEMO_ENTRIES:
-            self.words.clear()
-        self._learn(list(set().union(*split).difference(self.words)))
+        if 2 * len(self.words) > MEMO_WORDS:
+            self.words, self.older = {}, self.words
+        self._learn(self._unknown(set().union(*split)))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
