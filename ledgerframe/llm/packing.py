@@ -1,10 +1,10 @@
 """Pack token sequences by best fit, in a tree of rounds.
 
-Each task first packs the pieces of its own documents, longest first, each into
-the fullest sequence that still has room.  Nearly full sequences are done.  The
-others travel on as single items: tasks a round further up gather those of many
-tasks below and pack them again, until one task's worth is left or a round no
-longer joins anything.  A text is never moved for packing, only its length and place.
+Tasks of equal size first pack their pieces, longest first, each into the fullest sequence that still has room.
+Nearly full sequences are done.  The others travel on as single items: tasks a round further up gather
+those of many tasks below and pack them again.  Sequences that not even the shortest one left fits into are done too, so
+rounds get smaller, and they end when no two are left that fit together.  A text is never
+moved for packing, only its length and place.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ CAPACITY = 4096
 NEARLY_FULL = 0.998
 # Items that one task packs at a time.
 TASK_ITEMS = 50_000
-# A round that joins less than this share of its items is the last.
-LEAST_GAIN = 0.01
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -117,7 +115,7 @@ def _gathered(batches, size: int):
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, task_items: int = TASK_ITEMS) -> DataFrame:
     """``pieces`` with sequence_id and offset: where in which sequence of at most ``capacity`` each one lies.
 
     ``pieces`` needs a column ``length`` from 1 to ``capacity``; other columns are carried along, and
@@ -129,7 +127,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     bins = T.StructType([T.StructField("used", T.LongType()), T.StructField("members", T.ArrayType(member))])
 
     def pack_pieces(batches):
-        for table in _gathered(batches, 4 * TASK_ITEMS):
+        for table in _gathered(batches, 2 * task_items):
             used = table["length"].to_numpy()
             columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in table.columns]
             columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
@@ -137,22 +135,27 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield _pack(used, pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1), pa.int32()), rows), capacity)
 
     def pack_bins(batches):
-        for table in _gathered(batches, 2 * TASK_ITEMS):
+        for table in _gathered(batches, 2 * task_items):
             lists = table["members"].combine_chunks()
             yield _pack(table["used"].to_numpy(), lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists, capacity)
 
+    def over_tasks(rows: DataFrame, items: int) -> DataFrame:
+        return rows.repartition(max(1, -(-items // task_items)))
+
     full = F.col("used") >= int(capacity * NEARLY_FULL)
-    packed = stored(pieces.mapInArrow(pack_pieces, bins), "packed")
+    pieces = stored(pieces, "pieces")
+    packed = stored(over_tasks(pieces, pieces.count()).mapInArrow(pack_pieces, bins), "packed")
     done, left = packed.where(full), packed.where(~full)
-    items = left.count()
-    while items > 1:
-        tasks = -(-items // TASK_ITEMS)
-        packed = stored(left.repartition(tasks).mapInArrow(pack_bins, bins), "packed")
-        now = packed.count()
-        done, left = done.unionByName(packed.where(full)), packed.where(~full)
-        if tasks == 1 or now > (1 - LEAST_GAIN) * items:
+    while True:
+        shortest = left.agg(F.min("used")).first()[0]
+        fits = F.col("used") + F.lit(shortest) <= capacity
+        items = left.where(fits).count() if shortest else 0
+        # The shortest alone has no partner.
+        if items < 2:
             break
-        items = left.count()
+        done, left = done.unionByName(left.where(~fits)), left.where(fits)
+        packed = stored(over_tasks(left, items).mapInArrow(pack_bins, bins), "packed")
+        done, left = done.unionByName(packed.where(full)), packed.where(~full)
     return (
         done.unionByName(left)
         .withColumn("sequence_id", F.monotonically_increasing_id())

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 from tokenizers import Tokenizer
 
@@ -206,6 +207,17 @@ def test_underfull_sequences_of_different_tasks_meet(spark):
     assert packed.select("sequence_id").distinct().count() == -(-400 // 9) and packed.count() == 400
 
 
+def test_packing_is_as_tight_in_many_small_tasks(spark):
+    """Made-up lengths, in many partitions; whatever is left, no two sequences fit together."""
+    lengths = spark.range(3000).select("id", (F.pmod(F.xxhash64("id"), F.lit(60)) * F.pmod(F.xxhash64("id"), F.lit(47)) + 1).alias("length"))
+    least = -(-lengths.agg(F.sum("length")).first()[0] // 4096)
+    for tasks, items in ((60, 200), (3, 50_000)):
+        packed = packing.pack(lengths.repartition(tasks), 4096, items)
+        used = sorted(r[0] for r in packed.groupBy("sequence_id").agg(F.sum("length")).select("sum(length)").collect())
+        assert packed.count() == 3000 and used[-1] <= 4096 < sum(used[:2])
+        assert len(used) <= 1.02 * least
+
+
 def test_bpe_equals_the_library(docs, texts):
     definition = tokenizer_json(bpe.BYTE_BPE)
     library = Tokenizer.from_str(definition)
