@@ -31,12 +31,16 @@ def build_session(
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the report defaults applied.
+    """Create a session with the report defaults applied, or reuse the active one as it is set.
 
     ``master`` is left to the cluster launcher when not given.  The
     checkpoint folder is only set when the cluster has not named one, so a
     deployment's shared ``spark.checkpoint.dir`` always wins.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ensure_checkpoint_dir(active)
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
