@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.common import read_table
+from ledgerframe.llm.common import read_table, stored
 
 # The characters that don't count when texts are compared.
 BLANKS = b" \t\n\v\f\r"
@@ -29,7 +29,9 @@ FAN_OUT_BITS = 4
 # What an entry takes besides its text.
 ENTRY_BYTES = 400
 
-GROUP = "digest binary, keep_id long, group_size long"
+GROUP = "digest binary, keep_id long, keep_chars long, keep_rows long, group_size long"
+# Repeats of one row that are written out together.
+REPEATS = 100_000
 
 
 def _better(a: tuple, b: tuple) -> tuple:
@@ -38,22 +40,25 @@ def _better(a: tuple, b: tuple) -> tuple:
 
 
 class _Table(dict):
-    """Complete text -> [rows, best]; knows how many bytes it holds."""
+    """Complete text -> [rows, best, rows that equal the best]; knows how many bytes it holds."""
 
     held = 0
 
-    def put(self, content: bytes, rows: int, best: tuple) -> None:
+    def put(self, content: bytes, rows: int, best: tuple, equal: int) -> None:
         entry = self.get(content)
         if entry is None:
-            self[content] = [rows, best]
+            self[content] = [rows, best, equal]
             self.held += len(content) + ENTRY_BYTES
-        else:
-            entry[0] += rows
-            entry[1] = _better(entry[1], best)
+            return
+        entry[0] += rows
+        if best == entry[1]:
+            entry[2] += equal
+        elif _better(entry[1], best) == best:
+            entry[1:] = best, equal
 
 
 def resolve(rows, table_bytes: int, level: int = 0):
-    """(text, rows, best) for each distinct text in an iterable of the same, within ``table_bytes``."""
+    """(text, rows, best, equal) for each distinct text in an iterable of the same, within ``table_bytes``."""
     table = _Table()
     rows = iter(rows)
     for row in rows:
@@ -61,7 +66,7 @@ def resolve(rows, table_bytes: int, level: int = 0):
         if table.held > table_bytes and len(table) > 1 and level < 14:
             break
     else:
-        yield from ((content, n, best) for content, (n, best) in table.items())
+        yield from ((content, *entry) for content, entry in table.items())
         return
     # The spill files have no name and go with their handle.
     parts = [tempfile.TemporaryFile() for _ in range(1 << FAN_OUT_BITS)]
@@ -71,8 +76,8 @@ def resolve(rows, table_bytes: int, level: int = 0):
             pickle.dump(row, parts[bits >> level * FAN_OUT_BITS & (1 << FAN_OUT_BITS) - 1], pickle.HIGHEST_PROTOCOL)
 
         while table:
-            content, (n, best) = table.popitem()
-            spill((content, n, best))
+            content, entry = table.popitem()
+            spill((content, *entry))
         for row in rows:
             spill(row)
         for part in parts:
@@ -97,7 +102,7 @@ def _merge(batches):
     table = _Table()
     for batch in batches:
         for doc_id, text, chars in zip(*(batch.column(i) for i in range(3)), strict=True):
-            table.put((text.as_py() or b"").translate(None, BLANKS), 1, (chars.as_py() or 0, doc_id.as_py()))
+            table.put((text.as_py() or b"").translate(None, BLANKS), 1, (chars.as_py() or 0, doc_id.as_py()), 1)
             if table.held > MERGE_BYTES:
                 yield _merged(table)
                 table = _Table()
@@ -108,61 +113,76 @@ def _merge(batches):
 def _merged(table: _Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([hashlib.sha256(c).digest() for c in table], pa.binary()), pa.array(list(table), pa.binary()),
-         pa.array([n for n, _ in table.values()], pa.int64()), pa.array([b[0] for _, b in table.values()], pa.int64()),
-         pa.array([b[1] for _, b in table.values()], pa.int64())],
-        names=["digest", "content", "rows", "chars", "best_id"],
+         *(pa.array(c, pa.int64()) for c in zip(*((n, *best, equal) for n, best, equal in table.values()), strict=True))],
+        names=["digest", "content", "rows", "chars", "best_id", "equal"],
     )
 
 
 def _digests(batches):
     for batch in batches:
         found = [hashlib.sha256((t.as_py() or b"").translate(None, BLANKS)).digest() for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "digest"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(found, pa.binary()), batch.column(2)], names=["doc_id", "digest", "chars"]
+        )
+
+
+def _contents(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    return docs.select(
+        F.col("doc_id").cast("long"), text.cast("binary").alias("text"), F.coalesce(F.length(text), F.lit(0)).cast("long").alias("chars")
+    )
 
 
 def duplicate_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """(digest, keep_id, group_size): one row per distinct text."""
+    """One row per distinct text: its digest, the id and length of the row that stays, how many rows equal that one, and all rows."""
 
     def group(batches):
         rows = (
-            (content.as_py(), n.as_py(), (chars.as_py(), best.as_py()))
+            (content.as_py(), n.as_py(), (chars.as_py(), best.as_py()), equal.as_py())
             for batch in batches
-            for content, n, chars, best in zip(*(batch.column(i) for i in range(1, 5)), strict=True)
+            for content, n, chars, best, equal in zip(*(batch.column(i) for i in range(1, 6)), strict=True)
         )
         out = []
-        for content, n, best in resolve(rows, table_bytes):
-            out.append((hashlib.sha256(content).digest(), best[1], n))
+        for content, n, (chars, best_id), equal in resolve(rows, table_bytes):
+            out.append((hashlib.sha256(content).digest(), best_id, chars, equal, n))
             if len(out) == 10_000:
                 yield _groups(out)
                 out = []
         if out:
             yield _groups(out)
 
-    merged = docs.select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"), F.length(F.col("text").cast("string")).cast("long")
-    ).mapInArrow(_merge, "digest binary, content binary, rows long, chars long, best_id long")
+    merged = _contents(docs).mapInArrow(_merge, "digest binary, content binary, rows long, chars long, best_id long, equal long")
     return merged.repartition("digest").mapInArrow(group, GROUP)
 
 
 def _groups(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), pa.int64(), pa.int64()), strict=True)],
-        names=["digest", "keep_id", "group_size"],
+        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), *[pa.int64()] * 4), strict=True)],
+        names=["digest", "keep_id", "keep_chars", "keep_rows", "group_size"],
     )
 
 
 def exact_dedup(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) of every row.
 
-    Of equal texts the longest original stays, then the smallest doc_id.  NULL texts equal empty ones.  Rows that repeat a doc_id
-    are one document: all or none of them are kept.  A NULL doc_id stays only if no copy has an id.
+    Of equal texts the longest original stays, then the smallest doc_id.  NULL texts equal empty ones.  Exactly one row of each group
+    has ``kept`` set, also where the row that stays is repeated.  A NULL doc_id stays only if no copy of that length has an id.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(
-        _digests, "doc_id long, digest binary"
+    groups = stored(duplicate_groups(docs, table_bytes), "text-groups")
+    rows = _contents(docs).mapInArrow(_digests, "doc_id long, digest binary, chars long")
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("keep_chars"))
+    columns = lambda kept, doc_id="keep_id": [
+        F.col(doc_id).alias("doc_id"), "keep_id", "group_size", F.lit(kept).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+    ]
+    # Rows that equal the one that stays are told from the groups, as nothing else tells them apart.
+    first = F.explode(F.sequence(F.lit(2), F.col("keep_rows"), F.lit(REPEATS))).alias("first")
+    repeats = groups.where("keep_rows > 1").select("*", first).repartition("digest", "first").select(
+        "*", F.explode(F.sequence("first", F.least("keep_rows", F.col("first") + REPEATS - 1)))
     )
-    return rows.join(duplicate_groups(docs, table_bytes), "digest").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+    return (
+        rows.join(groups, "digest").where(~stays).select(columns(False, "doc_id"))
+        .unionByName(groups.select(columns(True)))
+        .unionByName(repeats.select(columns(False)))
     )
 
 

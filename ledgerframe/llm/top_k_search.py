@@ -22,9 +22,9 @@ SCALE = 64
 TOP_K = 20
 # Vectors in a shard and queries in a block; each pair of them is one unit of work with bounded memory.
 SHARD_ROWS = 8192
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 4096
 
-HITS = "query_id long, vec_id long, score long"
+HITS = "query_id long, query long, vec_id long, score long"
 
 
 def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -50,8 +50,8 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def search_shard(query_ids, queries, ids, postings, k: int):
-    """The k best (score, smaller id first) vectors of one shard for each query, itself left out.
+def search_shard(query_ids, keys, queries, ids, postings, k: int):
+    """(query id, query key, vector id, score) of the k best vectors of one shard for each query, itself left out.
 
     Sums stay exact: float64 is used only where every possible sum is below 2**53.
     """
@@ -62,7 +62,7 @@ def search_shard(query_ids, queries, ids, postings, k: int):
     bounds = np.maximum(queries * low.astype(exact), queries * high.astype(exact))
     found = []
     seeds = np.linspace(0, len(ids) - 1, min(len(ids), 8 * k)).astype(np.int64)
-    for query_id, query, bound in zip(query_ids, queries, bounds, strict=True):
+    for query_id, key, query, bound in zip(query_ids, keys, queries, bounds, strict=True):
         # The k-th best score of some vectors is a score that every answer must reach.
         first = (postings[seeds] @ query)[ids[seeds] != query_id]
         need = np.partition(first, len(first) - k)[len(first) - k] if len(first) >= k else None
@@ -79,7 +79,7 @@ def search_shard(query_ids, queries, ids, postings, k: int):
             rows, score = rows[keep], score[keep]
             score = score + postings[rows, order[at]] * query[order[at]]
         best = np.lexsort((ids[rows], -score))[:k]
-        found += [(int(query_id), int(ids[rows[i]]), int(score[i])) for i in best]
+        found += [(int(query_id), int(key), int(ids[rows[i]]), int(score[i])) for i in best]
     return found
 
 
@@ -88,10 +88,11 @@ def top_k_search(queries: DataFrame, vectors: DataFrame, k: int = TOP_K,
     """(query_id, rank, vec_id, score) of each query's k best vectors; ties go to the smaller id.
 
     Both inputs hold (id, terms) as ``quantized`` returns them.  A query never
-    finds a vector of its own id.  Repeated vectors each take a place of their
-    own, and so do rows that repeat an id.  With fewer than k candidates all are returned; empty inputs
-    give no rows.
+    finds a vector of its own id.  Equal query rows are searched once; queries that share an id but not
+    their terms get k results each.  Repeated vectors each take a place of their
+    own.  With fewer than k candidates all are returned; empty inputs give no rows.
     """
+    queries = queries.select("id", "terms").distinct().withColumn("query", F.xxhash64("id", "terms"))
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
     part = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
@@ -103,13 +104,13 @@ def top_k_search(queries: DataFrame, vectors: DataFrame, k: int = TOP_K,
         if wanted.num_rows and stock.num_rows:
             width = max(max(len(x) for x in t["terms"]) for t in (wanted, stock))
             if width:
-                rows = search_shard(wanted["id"].to_numpy(), _matrix(wanted["terms"], width),
+                rows = search_shard(wanted["id"].to_numpy(), wanted["query"].to_numpy(), _matrix(wanted["terms"], width),
                                     stock["id"].to_numpy(), _matrix(stock["terms"], width), k)
-        columns = list(zip(*rows, strict=True)) or [[], [], []]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
+        columns = list(zip(*rows, strict=True)) or [[]] * 4
+        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "query", "vec_id", "score"), columns, strict=True)})
 
     hits = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(search, HITS)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )

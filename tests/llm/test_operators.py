@@ -40,6 +40,11 @@ def test_search_equals_all_products(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:7]
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert rows(found) == sorted(want, key=repr)
+    # A repeated query row is searched once, and one that shares only its id has results of its own.
+    repeated = stock.where("id in (10, 20)").unionByName(stock.where("id = 10"))
+    assert rows(top_k_search.top_k_search(repeated, stock, 7, shard_rows=20)) == sorted((w for w in want if w[0] in (10, 20)), key=repr)
+    other = repeated.unionByName(stock.where("id = 30").withColumn("id", F.lit(10).cast("long")))
+    assert top_k_search.top_k_search(other, stock, 7).where("query_id = 10 and rank = 7").count() == 2
     assert top_k_search.top_k_search(stock.limit(0), stock).count() == 0
     assert top_k_search.top_k_search(stock.where("id = 0"), stock.where("id < 3"), 20).count() == 2
 
@@ -176,13 +181,24 @@ def test_equal_texts_share_a_group(docs, texts, no_docs, table_bytes):
     for doc_id, text in texts:
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id))
     want = [
-        (doc_id, min(g)[1], len(g), doc_id == min(g)[1], hashlib.sha256(text.encode()).hexdigest())
-        for text, g in groups.items() for _, doc_id in g
+        (doc_id, min(g)[1], len(g), i == 0, hashlib.sha256(text.encode()).hexdigest())
+        for text, g in groups.items() for i, (_, doc_id) in enumerate(sorted(g))
     ]
     assert rows(exact_dedup.exact_dedup(docs, table_bytes)) == sorted(want, key=repr)
     assert exact_dedup.exact_dedup(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("repeats", [4, 100_000])
+def test_one_row_of_each_group_stays_where_rows_repeat(spark, monkeypatch, repeats):
+    monkeypatch.setattr(exact_dedup, "REPEATS", repeats)
+    made = [(7, "a  b")] * 10 + [(7, "ab"), (3, "a b"), (None, "a  b"), (None, "solo"), (None, "solo")]
+    found = exact_dedup.exact_dedup(spark.createDataFrame(made, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((str(r.doc_id), r.keep_id, r.group_size, r.kept) for r in found if r.keep_id) == sorted(
+        [("7", 7, 13, True)] + [("7", 7, 13, False)] * 10 + [("3", 7, 13, False), ("None", 7, 13, False)]
+    )
+    assert sorted((r.doc_id, r.group_size, r.kept) for r in found if not r.keep_id) == [(None, 2, False), (None, 2, True)]
+
+
 def test_packing_places_every_token_once(docs, texts, no_docs):
     placed = packing.pack_documents(docs, tokenizer_json(WORD_BPE)).collect()
     ids = {doc_id: word_ids(text) for doc_id, text in texts}
