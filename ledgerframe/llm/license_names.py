@@ -7,6 +7,7 @@ is never taken for another one, and the license is then told without a version.
 
 from __future__ import annotations
 
+import re
 from itertools import product
 
 FREE = "as published by the free software foundation"
@@ -99,6 +100,15 @@ NAMES, MAJORS = _names()
 FIRST_WORDS = {name[0] for name in NAMES}
 LONGEST = max(map(len, NAMES))
 
+# A name may begin with its version, as in "version 2.1 of the"; these are the most words such a beginning has.
+VERSION_FIRST = re.compile(r"v|version|v\d")
+MOST_BEFORE = 5
+# The shortest wordings with which all other names begin, versions aside.
+WORDINGS = [
+    " ".join(name) for name in NAMES
+    if not VERSION_FIRST.fullmatch(name[0]) and not any(name[:n] in NAMES for n in range(1, len(name)))
+]
+
 
 def _name_at(words: list[str], at: int) -> tuple[str, int] | None:
     """License and end of the longest name that begins at ``at``."""

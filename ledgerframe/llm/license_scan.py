@@ -11,8 +11,13 @@ template's shingles that occur in the window is counted on the words themselves.
 
 Licenses share much of their wording.  Where several templates match the same
 words, the one with the most matching shingles is told, so a version or a
-variant is not taken for another.  Short statements such as "Licensed under the
-MIT License" are matched word by word instead, as one word decides there.
+variant is not taken for another.
+
+Short statements such as "Licensed under the MIT License" go the same way with
+the names of licenses as templates and shingles of two words, or of one where
+that is the whole name.  One word decides there, so all of a name's shingles
+must be present, and the words around the name are then read for its version
+and for whether they state a license at all.
 """
 
 from __future__ import annotations
@@ -25,13 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.common import WORD, Memo, read_table, word_number
-from ledgerframe.llm.license_names import FIRST_WORDS, statements
+from ledgerframe.llm.license_names import MOST_BEFORE, WORDINGS, statements
 
 SHINGLE = 5
 MIN_CONTAINMENT = 0.8
 BANDS = 32
 # Share of a match's words that a larger match may cover before it counts as a part of that one.
 COVERED = 0.9
+# Texts are scanned together until they have this many words.
+PIECE_WORDS = 200_000
 
 # Complete license texts, one file each.
 TEXTS = Path(__file__).with_name("license_texts")
@@ -63,11 +70,11 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
-def _shingle_numbers(words: np.ndarray) -> np.ndarray:
-    """A 64-bit number for each run of five word numbers."""
-    n = len(words) - SHINGLE + 1
+def _shingle_numbers(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit number for each run of ``size`` word numbers."""
+    n = len(words) - size + 1
     out = np.zeros(max(0, n), np.uint64)
-    for i in range(SHINGLE if n > 0 else 0):
+    for i in range(size if n > 0 else 0):
         out = (out ^ words[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
@@ -78,22 +85,23 @@ def _band_values(shingles: np.ndarray, band: int) -> np.ndarray:
 
 
 class LicenseIndex:
-    """MinHash bands and shingle sets of the templates; templates under five words are refused."""
+    """MinHash bands and shingle sets of the templates; templates of fewer words than a shingle are refused."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str], size: int = SHINGLE, n_bands: int = BANDS):
+        self.size, self.n_bands = size, n_bands
         self.templates: dict[str, set[str]] = {}
         self.bands: dict[int, list[dict[int, list[str]]]] = {}
         # For the low bits of a band value, a bit for each level that has it.
-        self.marks = np.zeros((BANDS, 1 << 16), np.uint32)
+        self.marks = np.zeros((n_bands, 1 << 16), np.uint32)
         for name, text in templates.items():
             words = words_of(text)
-            if len(words) < SHINGLE:
-                raise ValueError(f"license template {name} has fewer than {SHINGLE} words")
-            self.templates[name] = {" ".join(words[i:i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
-            numbers = _shingle_numbers(np.array([word_number(w) for w in words], np.uint64))
+            if len(words) < size:
+                raise ValueError(f"license template {name} has fewer than {size} words")
+            self.templates[name] = {" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}
+            numbers = _shingle_numbers(np.array([word_number(w) for w in words], np.uint64), size)
             level = max(0, (len(numbers) - 1).bit_length())
-            bands = self.bands.setdefault(level, [{} for _ in range(BANDS)])
-            for band in range(BANDS):
+            bands = self.bands.setdefault(level, [{} for _ in range(n_bands)])
+            for band in range(n_bands):
                 value = int(_band_values(numbers, band).min())
                 bands[band].setdefault(value, []).append(name)
                 self.marks[band, value & 0xFFFF] |= np.uint32(1 << level)
@@ -101,12 +109,12 @@ class LicenseIndex:
     def candidates(self, shingles: np.ndarray) -> set[tuple[str, int, int]]:
         """(template, first shingle, end) of the windows that share a band value with a template."""
         found = set()
-        for band in range(BANDS):
+        for band in range(self.n_bands):
             least = _band_values(shingles, band)
             least[shingles == 0] = _NEVER
             for level in range(max(self.bands) + 1):
                 # ``least`` has the minimum of each block of 2**level shingles; a window is two blocks.
-                if level in self.bands:
+                if level in self.bands and len(least):
                     windows = np.minimum(least, np.append(least[1:], _NEVER))
                     for at in np.flatnonzero(self.marks[band][windows & np.uint32(0xFFFF)] & np.uint32(1 << level)).tolist():
                         for name in self.bands[level][band].get(int(windows[at]), ()):
@@ -114,6 +122,31 @@ class LicenseIndex:
                 least = np.append(least, np.full(len(least) % 2, _NEVER)).reshape(-1, 2).min(axis=1)
         return found
 
+    def matches(self, owners: list, starts: np.ndarray, ends: np.ndarray, flat: np.ndarray, min_containment: float):
+        """(text, template, containment, places): the templates that a window of a text holds, and where their shingles begin."""
+        shingles = _shingle_numbers(flat, self.size)
+        for back in range(1, self.size):  # shingles that run into the next text stand for nothing
+            into = ends[:-1] - back
+            shingles[into[(into >= 0) & (into < len(shingles))]] = 0
+        for name, first, end in self.candidates(shingles) if len(shingles) else ():
+            wanted = self.templates[name]
+            for at in range(np.searchsorted(ends, first, "right"), min(len(owners), np.searchsorted(starts, end, "left"))):
+                words = owners[at][1]
+                low, high = max(0, first - int(starts[at])), min(len(words) - self.size + 1, end - int(starts[at]))
+                places = [(i, s) for i in range(low, high) if (s := " ".join(words[i:i + self.size])) in wanted]
+                share = len({s for _, s in places}) / len(wanted)
+                if share >= min_containment:
+                    yield at, name, share, [i for i, _ in places]
+
+
+def name_indexes() -> list[LicenseIndex]:
+    """The names of licenses, those of one word apart.
+
+    A window of two words holds a name of one word, so 16 bands miss it with a probability of 0.5**16, under 0.002 %.
+    """
+    single = {w: w for w in WORDINGS if " " not in w}
+    return [LicenseIndex(single, 1, 16), LicenseIndex({w: w for w in WORDINGS if w not in single}, 2)]
+
 
 def license_scan(docs: DataFrame, templates: dict[str, str] | None = None,
                  min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -126,26 +159,22 @@ def license_scan(docs: DataFrame, templates: dict[str, str] | None = None,
     license; rows that repeat a doc_id are scanned each.  Other columns are not read.
     """
     index = LicenseIndex(known_templates() if templates is None else templates)
-    names = np.zeros(1 << 16, bool)
-    if templates is None:
-        names[[word_number(w) & 0xFFFF for w in FIRST_WORDS]] = True
+    names = name_indexes() if templates is None else []
 
     def scan(batches):
         numbers = Memo(word_number)
         for batch in batches:
-            rows, words, owners = [], [], []
+            rows, words, owners = [], 0, []
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
             # Texts of a batch are scanned as one sequence, in pieces that bound the memory.
             for i, doc_id in enumerate(ids):
                 own = words_of(texts[i].as_py())
                 if own:
                     owners.append((doc_id, own))
-                    words.append(len(own))
-                if owners and (sum(words[-1:]) > 500_000 or len(owners) >= 1000 or i == len(ids) - 1):
+                    words += len(own)
+                if owners and (words > PIECE_WORDS or i == len(ids) - 1):
                     rows += _scan_texts(index, names, numbers, owners, min_containment)
-                    owners, words = [], []
-            if owners:
-                rows += _scan_texts(index, names, numbers, owners, min_containment)
+                    owners, words = [], 0
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32()), strict=True)],
@@ -155,31 +184,20 @@ def license_scan(docs: DataFrame, templates: dict[str, str] | None = None,
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, FOUND)
 
 
-def _scan_texts(index: LicenseIndex, names: np.ndarray, numbers: Memo, owners: list, min_containment: float) -> list[tuple]:
-    lengths = np.array([len(w) for _, w in owners])
-    ends = np.cumsum(lengths)
-    starts = ends - lengths
+def _scan_texts(index: LicenseIndex, names: list[LicenseIndex], numbers: Memo, owners: list, min_containment: float) -> list[tuple]:
+    ends = np.cumsum([len(w) for _, w in owners])
+    starts = np.concatenate([[0], ends[:-1]])
     flat = np.fromiter((numbers[w] for _, words in owners for w in words), np.uint64, int(ends[-1]))
-    shingles = _shingle_numbers(flat)
-    for back in range(1, SHINGLE):  # shingles that run into the next text stand for nothing
-        into = ends[:-1] - back
-        shingles[into[(into >= 0) & (into < len(shingles))]] = 0
     # Per text: (license, containment, its words in order).
     found: dict[int, list[tuple[str, float, list[int]]]] = {}
-    for name, first, end in index.candidates(shingles) if len(shingles) else ():
-        wanted = index.templates[name]
-        for at in range(np.searchsorted(ends, first, "right"), min(len(owners), np.searchsorted(starts, end, "left"))):
-            words = owners[at][1]
-            low, high = max(0, first - int(starts[at])), min(len(words) - SHINGLE + 1, end - int(starts[at]))
-            places = [(i, s) for i in range(low, high) if (s := " ".join(words[i:i + SHINGLE])) in wanted]
-            share = len({s for _, s in places}) / len(wanted)
-            if share >= min_containment:
-                found.setdefault(at, []).append((name, share, sorted({i + k for i, _ in places for k in range(SHINGLE)})))
-    places = np.flatnonzero(names[flat & np.uint64(0xFFFF)])
-    owner = np.searchsorted(ends, places, "right")
-    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    for at, own in zip(owner[cuts].tolist(), np.split(places, cuts[1:]), strict=False):
-        for name, first, end in statements(owners[at][1], (own - starts[at]).tolist()):
+    for at, name, share, places in index.matches(owners, starts, ends, flat, min_containment):
+        found.setdefault(at, []).append((name, share, sorted({i + k for i in places for k in range(SHINGLE)})))
+    named: dict[int, set[int]] = {}
+    for wordings in names:
+        for at, _, _, places in wordings.matches(owners, starts, ends, flat, 1.0):
+            named.setdefault(at, set()).update(i for place in places for i in range(max(0, place - MOST_BEFORE), place + 1))
+    for at, places in named.items():
+        for name, first, end in statements(owners[at][1], sorted(places)):
             found.setdefault(at, []).append((name, 1.0, list(range(first, end))))
     return [(owners[at][0], *row) for at, matches in sorted(found.items()) for row in _largest(matches)]
 

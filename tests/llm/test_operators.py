@@ -13,9 +13,9 @@ import xxhash
 from tokenizers import Tokenizer
 
 from ledgerframe.llm import (
-    bpe, exact_dedup, license_scan, near_dedup, packing, quality, sharding, token_records, top_k_search, toxicity,
+    bpe, exact_dedup, license_names, license_scan, near_dedup, packing, quality, sharding, token_records, top_k_search, toxicity,
 )
-from ledgerframe.llm.common import shared_path
+from ledgerframe.llm.common import Memo, shared_path, word_number
 from ledgerframe.llm.tokens import WORD_BPE, tokenizer_json
 
 
@@ -90,6 +90,27 @@ def test_licenses_are_told_by_name_version_and_text(spark):
     assert {(r.doc_id, r.license) for r in found} == wanted
 
 
+def test_license_windows_find_what_a_plain_scan_finds():
+    """Every template at every place, without hashes, gives the same licenses; the words are made up from pieces of names."""
+    rng = np.random.default_rng(6)
+    pieces = "under the|licensed|released under|or|and|of the|version|v2|2 0|3|4 0|license|amber basin cedar|delta|as published by".split("|")
+    pieces += [" ".join(name) for name in list(license_names.NAMES)[::97]] + list(license_scan.NOTICES.values())
+    texts = [license_scan.words_of(" ".join(rng.choice(pieces, rng.integers(1, 60)))) for _ in range(300)]
+
+    def scan(templates, names):
+        return {r[:2] for r in license_scan._scan_texts(license_scan.LicenseIndex(templates), names, Memo(word_number), list(enumerate(texts)), 1.0)}
+
+    for name, notice in license_scan.NOTICES.items():
+        whole = license_scan.words_of(notice)
+        holds = {(at, name) for at, words in enumerate(texts) if any(words[i:i + len(whole)] == whole for i in range(len(words)))}
+        assert holds and scan({name: notice}, []) == holds
+    want = set()
+    for at, words in enumerate(texts):
+        stated = [(name, 1.0, list(range(a, b))) for name, a, b in license_names.statements(words, list(range(len(words))))]
+        want |= {(at, row[0]) for row in license_scan._largest(stated)}
+    assert len(want) > 300 and scan({"unused": "none of these words occurs"}, license_scan.name_indexes()) == want
+
+
 def test_token_records_round_trip(spark, docs, texts, no_docs):
     path = shared_path(spark, "records")
     token_records.write_token_records(docs, path, tokenizer_json(WORD_BPE))
