@@ -25,7 +25,7 @@ ROW = "own_row_id"
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resemble those labelled as good."""
     labels = read_table(spark, sf_dir, "labels")
-    sample = quality.gumbel_top_k(quality.log_weights(docs, labels), quality.target_share(labels))
+    sample = quality.gumbel_top_k(quality.log_weights(docs, labels), lambda rows: quality.target_share(rows, labels))
     return sample.where("selected").select(docs.columns)
 
 

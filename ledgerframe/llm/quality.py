@@ -10,10 +10,11 @@ replacement in proportion to the weights.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,8 @@ BUCKETS = 1 << 16
 MAX_LABELLED = 200_000
 SMOOTHING = 1.0
 SALT = 29
+# This share of the labelled texts is kept out of the target, to see how weights tell unseen texts apart.
+CALIBRATION_SHARE = 0.2
 # Keys that may be fetched to find the last one that is selected.
 MAX_KEYS = 10_000
 
@@ -69,12 +72,16 @@ def bucket_counts(texts: DataFrame) -> DataFrame:
     )
 
 
+def _for_calibration() -> Column:
+    return hash_share("doc_id", 31) < CALIBRATION_SHARE
+
+
 def log_weights(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``docs`` with a last column ``log_weight``: the log ratio of target to raw probability; 0 without words.
 
-    ``labels`` holds (doc_id, quality 0/1); texts of quality 1 are the target.
+    ``labels`` holds (doc_id, quality 0/1); texts of quality 1 are the target, but for those ``target_share`` needs.
     """
-    known = F.broadcast(label_sample(labels, "quality", max_labelled))
+    known = F.broadcast(label_sample(labels, "quality", max_labelled).where(~_for_calibration()))
     counts = bucket_counts(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id", "left")).toArrow()
     raw = np.full(BUCKETS, SMOOTHING)
     raw[counts["bucket"].to_numpy()] += counts["raw"].to_numpy()
@@ -93,17 +100,32 @@ def log_weights(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     return docs.mapInArrow(weigh, with_column(docs.schema, "log_weight", T.DoubleType()))
 
 
-def target_share(labels: DataFrame) -> float:
-    """The share of target texts among the labelled ones, at the upper end of what their number leaves open.
+def target_share(weighted: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> float:
+    """The share of ``weighted`` that is like the target, at the upper end of what the labels leave open.
 
-    Three standard errors are added, so that the sample has room for every text like the target.
-    Without labels it is 1.
+    Rows over a cut in the weights are counted, and the count is corrected by how many good and other labelled texts lie over it.
+    So an input that has been cleaned before keeps what it has.  Three standard errors are added, so that the sample has room for
+    every text like the target.  It is 1 where the input holds no labelled text of either kind.
     """
-    row = labels.where(F.col("quality").isin(0, 1)).agg(F.count(F.lit(1)).alias("n"), F.sum("quality").alias("target")).first()
-    if not row.n:
+    known = F.broadcast(label_sample(labels, "quality", max_labelled).where(_for_calibration()))
+    seen = weighted.select("doc_id", "log_weight").join(known, "doc_id").groupBy("doc_id").agg(
+        F.first("label").alias("label"), F.avg("log_weight").alias("log_weight")
+    ).toArrow()
+    label, weight = seen["label"].to_numpy(), seen["log_weight"].to_numpy()
+    good, other = np.sort(weight[label == 1]), np.sort(weight[label == 0])
+    if not len(good) or not len(other):
         return 1.0
-    share = (row.target + 1) / (row.n + 2)
-    return min(1.0, share + 3 * (share * (1 - share) / row.n) ** 0.5)
+    cuts = np.unique(weight)
+    over = lambda values: (len(values) - np.searchsorted(values, cuts) + 0.5) / (len(values) + 1)
+    right, wrong = over(good), over(other)
+    at = int(np.argmax(right - wrong))
+    right, wrong = float(right[at]), float(wrong[at])
+    if right <= wrong:
+        return 1.0
+    row = weighted.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("log_weight") >= float(cuts[at])).alias("over")).first()
+    share = min(1.0, max(0.0, (row.over / max(1, row.n) - wrong) / (right - wrong)))
+    variance = share**2 * right * (1 - right) / len(good) + (1 - share) ** 2 * wrong * (1 - wrong) / len(other)
+    return min(1.0, share + 3 * variance**0.5 / (right - wrong))
 
 
 def key_at_rank(keys: DataFrame, column: str, rank: int) -> float:
@@ -129,15 +151,18 @@ def key_at_rank(keys: DataFrame, column: str, rank: int) -> float:
             return found[rank - 1]
 
 
-def gumbel_top_k(weighted: DataFrame, share: float) -> DataFrame:
+def gumbel_top_k(weighted: DataFrame, share: float | Callable[[DataFrame], float]) -> DataFrame:
     """``weighted`` with last columns ``sample_key`` and ``selected``; the given share of the rows is selected.
 
+    ``share`` may also be a function that finds it from the weighted rows, which are stored by then.
+
     The noise depends on doc_id alone, so a run can be repeated; a NULL doc_id has noise of its own.  Rows that tie with the last one
     selected are selected too, as are all rows that repeat a selected document.
     """
     uniform = F.greatest(hash_share("doc_id", SALT), F.lit(2.0**-31))
     keyed = stored(weighted.drop("sample_key", "selected").withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))), "sample-keys")
-    rank = min(keyed.count(), int(np.ceil(keyed.count() * share)))
+    rows = keyed.count()
+    rank = min(rows, int(np.ceil(rows * (share(keyed) if callable(share) else share))))
     if not rank:
         return keyed.withColumn("selected", F.lit(False))
     return keyed.withColumn("selected", F.col("sample_key") >= F.lit(key_at_rank(keyed, "sample_key", rank)))
@@ -147,4 +172,4 @@ def document_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight and whether it is in the sample."""
     labels = read_table(spark, folder, "labels")
     weighted = log_weights(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
-    return gumbel_top_k(weighted.drop("text"), target_share(labels))
+    return gumbel_top_k(weighted.drop("text"), lambda rows: target_share(rows, labels))

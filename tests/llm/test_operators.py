@@ -306,7 +306,21 @@ def test_the_sample_prefers_texts_like_the_target(spark, docs, no_docs):
     assert {r.doc_id for r in sample if r.selected} >= {i for i, _, q in made if q} - {min(sample, key=lambda r: r.sample_key).doc_id}
     assert sum(r.selected for r in sample) == -(-len(made) * 3 // 4)
     assert quality.gumbel_top_k(quality.log_weights(no_docs, labels), 0.9).count() == 0
-    assert quality.gumbel_top_k(quality.log_weights(docs, labels.limit(0)), quality.target_share(labels.limit(0))).where("selected").count() == docs.count()
+    weighted = quality.log_weights(docs, labels.limit(0))
+    assert quality.gumbel_top_k(weighted, lambda rows: quality.target_share(rows, labels.limit(0))).where("selected").count() == docs.count()
+
+
+def test_the_sample_is_as_large_as_the_good_part_of_the_input(spark):
+    """The labels are a third junk; the made-up inputs hold none, that much, and mostly junk."""
+    from tests.llm.conftest import prose
+    made = [(i, prose(i, 40) if i % 3 else f"!! ## {i % 7} " * 40, int(i % 3 > 0)) for i in range(1500)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    labels = frame.select("doc_id", "quality")
+    for part, least, most in (("quality = 1", 1.0, 1.0), ("true", 0.66, 0.75), ("quality = 0 or doc_id % 5 = 0", 0.28, 0.4)):
+        docs = frame.where(part).drop("quality")
+        sample = quality.gumbel_top_k(quality.log_weights(docs, labels), lambda rows: quality.target_share(rows, labels))
+        chosen = sample.join(labels, "doc_id").agg(F.avg(F.col("selected").cast("int")), F.count_if(F.expr("quality = 1 and not selected"))).first()
+        assert least <= chosen[0] <= most and chosen[1] <= 3, (part, chosen)
 
 
 def test_key_at_rank_counts_ties(spark):
