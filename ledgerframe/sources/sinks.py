@@ -20,9 +20,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df`` (safe to rerun)."""
+    """Overwrite only the partitions present in ``df`` (safe to rerun).
+
+    Rows of a partition are brought together first, else every task would add a
+    small file to each.  Adaptive execution splits a large partition over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_cols])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
