@@ -2,18 +2,23 @@
 
 A tokenizer whose pre-tokenizer drops white space encodes a text as the
 joined encodings of its space-separated parts, so each distinct part is
-encoded once per worker.  Other tokenizers encode each text whole.
+encoded once per worker.  Arrow finds the distinct parts of many texts and puts
+their ids in the order of the texts.  Other tokenizers encode each text whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import struct
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from ledgerframe.llm.common import Memo
+
 WORD_BPE = "word_bpe_49k.json"
 
 # Words whose ids a worker remembers: half of them recent ones, half those from before.
@@ -26,14 +31,19 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-# Characters of text that are encoded together, and unseen words that go to the tokenizer in one call.
-GROUP_CHARS = 1 << 20
-CALL_WORDS = 1000
+# Characters of text that are encoded together.
+GROUP_CHARS = 1 << 22
 
-# Letters, then ASCII marks.
-MARKED = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]+)")
+# ASCII marks that may follow a word.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^`{|}~"
 # Below this character, lower-casing is the same everywhere and one to one.
 PLAIN_CASE = "\u0130"
+# Latin, Greek, Cyrillic, Armenian, Hebrew and Arabic letters: none of them combines with a letter before it.
+LETTERS = [c for c in map(chr, range(0x700)) if c.isalpha()]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
@@ -43,56 +53,42 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tokenizer.model._resize_cache(0)  # a word comes only once
+        self.model = self.tokenizer.model
+        self.model._resize_cache(0)  # a word comes only once
         self.by_word = self._ids("a b") == self._ids("a") + self._ids("b") and self._ids(" ") == b""
-        self.by_mark = self._ids("a.") == self._ids("a") + self._ids(".")
+        self.marks = MARKS if self._ids("a.") == self._ids("a") + self._ids(".") else ""
         self.by_case = self._ids("Aé É") != self._ids("aé é")
-        # Recent words, and those from before.
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.symbols = self._letter_symbols() if self.by_word else {}
+        self.plain = frozenset(map(chr, self.symbols))
+        self.words = Memo(self._word_ids, MEMO_WORDS)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _unknown(self, words: set[str]) -> set[str]:
-        """Those of ``words`` not remembered; older ones count as recent again."""
-        missing = words.difference(self.words)
-        back = missing & self.older.keys()
-        self.words.update((w, self.older[w]) for w in back)
-        return missing - back
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``, each from those of its letters in lower case and of its marks where that is the same."""
-        known, joined, wanted = self.words, [], set()
-        for word in words:
-            letters, marks = word, ""
-            if not word.isalpha() and self.by_mark and (match := MARKED.fullmatch(word)) and match[1].isalpha():
-                letters, marks = match.groups()
-                wanted.add(marks)
-            if not self.by_case and letters.isalpha() and (letters.isascii() or max(letters) < PLAIN_CASE):
-                letters = letters.lower()
-            wanted.add(letters)
-            if marks or letters is not word:
-                joined.append((word, letters, marks))
-        self._encode_words(list(self._unknown(wanted)))
-        known[""] = b""
-        for word, letters, marks in joined:
-            known[word] = known[letters] + known[marks]
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Words of letters alone share a call; each is one word to the tokenizer too."""
-        plain = [w for w in words if w.isalpha()]
-        for word in set(words).difference(plain):
-            self.words[word] = self._ids(word)
-        for at in range(0, len(plain), CALL_WORDS):
-            some = plain[at:at + CALL_WORDS]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ends = np.flatnonzero(np.diff(np.array(found.word_ids, float), append=-1)) + 1
-            if len(ends) == len(some):
-                ids, cuts = np.array(found.ids, "<u4").tobytes(), [0, *(4 * ends).tolist()]
-                self.words.update(zip(some, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
-            else:
-                self.words.update((w, self._ids(w)) for w in some)
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _letter_symbols(self) -> dict[int, str]:
+        """The model's symbols for letters that reach it as they are; empty if words of them don't reach it whole."""
+        normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = [c for c in LETTERS if normalizer is None or normalizer.normalize_str(c) == c]
+        symbols = {ord(c): "".join(part for part, _ in split(c)) for c in letters}
+        word = "".join(letters)
+        whole = (normalizer is None or normalizer.normalize_str(word) == word) and [p for p, _ in split(word)] == [word.translate(symbols)]
+        named = any(t.content.isalpha() for t in self.tokenizer.get_added_tokens_decoder().values())
+        return symbols if whole and not named else {}
+
+    def _word_ids(self, word: str) -> bytes:
+        """The ids of a new word, from those of its letters in lower case and of its marks where that is the same."""
+        letters = word.rstrip(self.marks) if self.marks else word
+        marks = word[len(letters):]
+        if not self.by_case and (letters.isascii() or max(letters) < PLAIN_CASE):
+            letters = letters.lower()
+        if not letters or not self.plain.issuperset(letters):
+            return self._ids(word)
+        if marks:
+            return self.words[letters] + self.words[marks]
+        if letters != word:
+            return self.words[letters]
+        # No need to normalise and split it.
+        return _packed([t.id for t in self.model.tokenize(word.translate(self.symbols))])
 
     def encode_all(self, texts):
         """The ids of each text, in order; NULL and empty texts have none."""
@@ -108,11 +104,13 @@ class TextEncoder:
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [self._ids(t) if t else b"" for t in texts]
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if 2 * len(self.words) > MEMO_WORDS:
-            self.words, self.older = {}, self.words
-        self._learn(self._unknown(set().union(*split)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        parts = split.flatten().dictionary_encode()
+        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(list(map(self.words.__getitem__, words)), pa.large_binary()).take(parts.indices)
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 @lru_cache(maxsize=2)
